@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,11 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: every task runs in this process, so a
+        # folder of this machine is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratewise-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "
