@@ -150,3 +150,11 @@ def unrated_catalog_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each new user, every catalog item they have not rated yet."""
     checked = R.validate_answers(read_table(spark, tables_dir, "rating_answers"))
     return R.unrated_catalog_items(checked, read_table(spark, tables_dir, "catalog"))
+
+
+def user_similarity_approx(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
+                           seed: int = 17) -> DataFrame:
+    """User pairs with cosine similarity of at least ``threshold`` found by
+    locality-sensitive hashing instead of the exact all-pairs join."""
+    cur = R.current_ratings(load_ratings(spark, tables_dir)).select("user_id", "item_id", "rating")
+    return S.approx_similar_pairs(cur, threshold, seed)
