@@ -66,7 +66,7 @@ def java_string_hash(c: Column) -> Column:
     in the JVM.
     """
     mod = F.lit(1 << 32)
-    chars = F.split(c, "(?!^)")
+    chars = F.regexp_extract_all(c, F.lit("(?s)."), 0)
 
     def step(acc, ch):
         cp = F.ascii(ch).cast("long")
