@@ -113,8 +113,10 @@ def user_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_user_top_pairs(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
-    """The ``k`` most alike user pairs by cosine similarity."""
-    return S.top_pairs(user_cosine_similarity(spark, tables_dir), k)
+    """The ``k`` most alike user pairs by cosine similarity, found with
+    threshold pruning instead of the full pair table."""
+    cur = R.current_ratings(load_ratings(spark, tables_dir)).select("user_id", "item_id", "rating")
+    return S.top_pairs_pruned(cur, k)
 
 
 def user_cf_rating_prediction(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:

@@ -143,3 +143,20 @@ def test_loan_merge_and_attributes(spark):
     attrs = spark.createDataFrame([("amount=1;b=2;amount=x=3;c;=5",)], "basic string") \
         .select(basic_attributes(F.col("basic")).alias("m")).first()["m"]
     assert attrs == {"amount": "x=3", "b": "2", "": "5"}
+
+
+def test_pruned_top_pairs_equal_full_ranking(spark):
+    rng = np.random.default_rng(11)
+    rows = {(u, 0): float(rng.integers(1, 11)) / 2 for u in range(80)}
+    for u in range(80):
+        for i in rng.choice(np.arange(1, 40), int(rng.integers(1, 8)), replace=False):
+            rows[(u, int(i))] = float(rng.integers(1, 11)) / 2
+    m = spark.createDataFrame([(u, i, r) for (u, i), r in rows.items()], "user_id long, item_id long, rating double")
+    want = [(r["user_a"], r["user_b"]) for r in S.top_pairs(S.cosine_pairs(m), 20).orderBy("rank").collect()]
+    for first in (0.99, 0.9, 0.5):
+        got = [(r["user_a"], r["user_b"]) for r in
+               S.top_pairs_pruned(m, 20, first_threshold=first, block_size=16).orderBy("rank").collect()]
+        assert got == want
+    above = {(r["user_a"], r["user_b"]) for r in S.pairs_above(m, 0.7, block_size=16).collect()}
+    exact = {(r["user_a"], r["user_b"]) for r in S.cosine_pairs(m).where("similarity >= 0.7").collect()}
+    assert above == exact
