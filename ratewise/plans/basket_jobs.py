@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.collections import format_rule
 from ratewise.plans.common import report, run_folder, write_table
 from ratewise.sources.lines import parse_basket
 from ratewise.tables import read_table
@@ -39,8 +40,7 @@ def basket_association_rules(spark: SparkSession, tables_dir: str, min_support:
     )
     write_table(rules, f"{folder}/rules")
     rules = spark.read.parquet(f"{folder}/rules")
-    rules.select(F.concat(F.array_join("antecedent", ","), F.lit("-->"), "consequent", F.lit("-->"),
-                          F.col("confidence").cast("string")).alias("value")) \
+    rules.select(format_rule("antecedent", "consequent", "confidence").alias("value")) \
         .write.mode("overwrite").text(f"{folder}/rules_text")
     report(spark, folder, "basket_association_rules", rules=rules.count())
     return rules

@@ -160,3 +160,14 @@ def user_similarity_approx(spark: SparkSession, tables_dir: str, threshold: floa
     locality-sensitive hashing instead of the exact all-pairs join."""
     cur = R.current_ratings(load_ratings(spark, tables_dir)).select("user_id", "item_id", "rating")
     return S.approx_similar_pairs(cur, threshold, seed)
+
+
+def rating_matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings as a 0-based item x user coordinate matrix: the rating
+    matrix with rows and columns swapped, repeats kept as entries."""
+    from ratewise.operators.matrix import transpose
+
+    v = R.valid_ratings(load_ratings(spark, tables_dir))
+    entries = v.select((F.col("user_id") - 1).alias("i"), (F.col("item_id") - 1).alias("j"),
+                       F.col("rating").alias("value"))
+    return transpose(entries)
