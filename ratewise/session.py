@@ -71,8 +71,8 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for one run of ``job``: ``out_dir`` if given, else a fresh
-    folder below the shared checkpoint folder."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/ratewise-out/{job}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run of ``job``, below ``out_dir`` when given,
+    else below the shared checkpoint folder.  Jobs only ever replace what
+    they wrote inside this folder."""
+    root = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/ratewise-out"
+    return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
