@@ -17,7 +17,8 @@ KNN_SOURCES = ["knn_train", "knn_query"]
 LOAN_VIEW = "loan_records"
 
 
-def _example_lines(spark: SparkSession, tables_dir: str, sources: list[str]) -> DataFrame:
+def example_lines(spark: SparkSession, tables_dir: str, sources: list[str]) -> DataFrame:
+    """The labeled-example lines of the given file kinds."""
     return read_table(spark, tables_dir, "example_lines").where(F.col("source").isin(sources))
 
 
@@ -67,25 +68,25 @@ def sample_exact_points(spark: SparkSession, tables_dir: str, k: int = 8, seed:
 
 def labeled_text_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tree and naive Bayes lines ``label,f1 f2 ...`` to label and features."""
-    parsed = L.parse_labeled_text(_example_lines(spark, tables_dir, LABELED_TEXT_SOURCES))
+    parsed = L.parse_labeled_text(example_lines(spark, tables_dir, LABELED_TEXT_SOURCES))
     return parsed.select("line_id", "source", "status", "label", "features")
 
 
 def labeled_points_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense or sparse labeled-point text to label and dense features."""
-    parsed = L.parse_labeled_points(_example_lines(spark, tables_dir, ["labeled_points"]))
+    parsed = L.parse_labeled_points(example_lines(spark, tables_dir, ["labeled_points"]))
     return parsed.select("line_id", "status", "label", "features")
 
 
 def libsvm_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LIBSVM lines to label and 0-based dense features."""
-    parsed = L.parse_libsvm(_example_lines(spark, tables_dir, ["libsvm"]))
+    parsed = L.parse_libsvm(example_lines(spark, tables_dir, ["libsvm"]))
     return parsed.select("line_id", "status", "label", "features")
 
 
 def knn_rows_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People rows of the nearest-neighbor training and query files."""
-    parsed = L.parse_knn_rows(_example_lines(spark, tables_dir, KNN_SOURCES))
+    parsed = L.parse_knn_rows(example_lines(spark, tables_dir, KNN_SOURCES))
     return parsed.select("line_id", "source", "status", "id", "height", "weight", "label")
 
 
