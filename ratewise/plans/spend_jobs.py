@@ -100,3 +100,22 @@ def spend_svd(spark: SparkSession, tables_dir: str, k: int = 2, rcond: float = 1
         F.lit("U").alias("factor"), F.col("line_id").alias("i"), F.col("_e.c").cast("int").alias("component"),
         F.col("_e.v").alias("value"))
     return head.unionByName(u_rows)
+
+
+def kmeans_spend_cost_by_k(spark: SparkSession, tables_dir: str, ks=tuple(range(2, 9)),
+                           max_iter: int = 20, seed: int = 1) -> DataFrame:
+    """Total squared distance to the nearest center for each k (an elbow
+    curve for choosing k), with k = 1 (the overall mean) as the reference
+    row.  The points are read once and persisted for all fits."""
+    pts = spend_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    for k in ks:
+        centers = K.model_centers(K.fit_kmeans(pts, k, max_iter, seed))
+        rows.append((int(k), float(K.assign(pts, centers).agg(F.sum("sq_dist")).first()[0] or 0.0)))
+    n = pts.count()
+    if n:
+        mean = pts.select(*[F.avg(F.get(F.col("features"), j)).alias(f"m{j}") for j in range(SPEND_WIDTH)]).first()
+        rows.append((1, float(K.assign(pts, [[mean[f"m{j}"] for j in range(SPEND_WIDTH)]])
+                              .agg(F.sum("sq_dist")).first()[0])))
+    pts.unpersist()
+    return spark.createDataFrame(sorted(rows), "k int, cost double")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ratewise.operators import text as X
 from ratewise.plans.common import report, run_folder
@@ -40,3 +41,21 @@ def lda_review_topics(spark: SparkSession, tables_dir: str, k: int = 3, max_iter
     topics, vocab = X.lda_topics(X.distinct_documents(_reviews(spark, tables_dir)), k, max_iter, seed)
     report(spark, run_folder(spark, "lda_review_topics"), "lda_review_topics", vocabulary_size=vocab)
     return topics
+
+
+def review_top_terms_per_item(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each reviewed catalog item's ``k`` most characteristic terms: TF-IDF
+    weights summed over the item's reviews, ranked descending (ties by
+    term), with the item's title.
+
+    Weights are reduced to one row per (item, term) before ranking, so the
+    per-item window sees each term once, and Spark applies the rank limit
+    within each task before the shuffle."""
+    reviews = X.distinct_documents(read_table(spark, tables_dir, "reviews").select("review_id", "item_id", "body"))
+    weights = X.tf_idf(reviews.select("review_id", "body"))
+    per_item = weights.join(reviews.select("review_id", "item_id"), "review_id") \
+        .groupBy("item_id", "term").agg(F.sum("tf_idf").alias("weight"))
+    w = Window.partitionBy("item_id").orderBy(F.desc("weight"), F.asc("term"))
+    top = per_item.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    catalog = read_table(spark, tables_dir, "catalog").select("item_id", "title")
+    return top.join(catalog, "item_id").select("item_id", "title", "rank", "term", "weight")

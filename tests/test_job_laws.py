@@ -292,3 +292,8 @@ def test_naive_bayes_jobs(spark, sf001):
         assert abs(sum(r["likelihood"] for r in model if r["label"] == label) - 1) < 1e-12
     scored = supervised_jobs.naive_bayes_classification(spark, sf001)
     assert scored.where(~F.col("prediction").isin(0.0, 1.0, 2.0)).count() == 0
+
+
+def test_cost_by_k(spark, sf001):
+    rows = {r["k"]: r["cost"] for r in spend_jobs.kmeans_spend_cost_by_k(spark, sf001, ks=(2, 4)).collect()}
+    assert set(rows) == {1, 2, 4} and rows[2] <= rows[1] and rows[4] <= rows[1]
