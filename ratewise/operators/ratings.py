@@ -14,7 +14,6 @@ from ratewise.functions.columns import latest_per_key, rating_invalid_reason, ra
 from ratewise.functions.sampling import split_label, uniform
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts", "received_at"]
-SPLIT_NAMES = ["train", "validation", "test"]
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -168,15 +167,15 @@ def item_mean_error(train: DataFrame, test: DataFrame) -> DataFrame:
     """Score the item-mean predictor on ``test`` against the global-mean
     baseline.  Test rows whose item has no training row are not scored.
 
-    The item means are one row per item, joined on ``item_id`` (a shuffle
-    join sized by the item count); the global mean is a single aggregated
-    value joined as a one-row broadcast.
+    The item means are one row per item, joined on ``item_id`` (Spark
+    broadcasts them when their measured size allows, else shuffles); the
+    global mean is one number, applied as a literal.
     """
     means = train.groupBy("item_id").agg(F.avg("rating").alias("prediction"))
-    overall = train.agg(F.avg("rating").alias("baseline"))
-    scored = test.join(means, "item_id", "inner").join(F.broadcast(overall), how="inner")
+    baseline = train.agg(F.avg("rating")).first()[0]
+    scored = test.join(means, "item_id", "inner")
     e = F.col("rating") - F.col("prediction")
-    b = F.col("rating") - F.col("baseline")
+    b = F.col("rating") - F.lit(baseline)
     out = scored.agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.avg(e * e).alias("mse"),
@@ -235,3 +234,10 @@ def unrated_catalog_items(checked: DataFrame, catalog: DataFrame) -> DataFrame:
         F.broadcast(items.withColumn("_k", F.lit(0))), "_k"
     ).drop("_k")
     return pairs.join(accepted.distinct(), ["user_id", "item_id"], "left_anti")
+
+
+def join_predictions(actual: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Actual and predicted ratings side by side: an inner equi-join on
+    (user, item), so repeated keys on either side multiply."""
+    return actual.select("user_id", "item_id", "rating").join(
+        predicted.select("user_id", "item_id", "prediction"), ["user_id", "item_id"], "inner")

@@ -276,3 +276,18 @@ def parse_basket(lines: DataFrame, line_col: str = "line") -> DataFrame:
     repeats, case and Unicode are kept."""
     items = F.filter(F.split(F.col(line_col), " ", -1), lambda s: s != "")
     return lines.select(*[c for c in lines.columns if c != line_col], items.alias("items"))
+
+
+# ------------------------------------------------------- numeric vectors
+
+
+def parse_vectors(lines: DataFrame, line_col: str = "line", sep: str = "[ \t]+") -> DataFrame:
+    """Space- or tab-separated numbers (points, term counts) as dense
+    ``features``; the line is ok when every field is a number.  Adds
+    ``status`` and ``features``."""
+    t = trim_ws(F.col(line_col))
+    parts = F.filter(F.split(t, sep), lambda s: s != "")
+    nums = numbers_or_null(parts)
+    df = lines.withColumn("_t", t)
+    df = df.withColumn("status", _status(F.col("_t") == "", nums.isNotNull() & (F.size(parts) > 0)))
+    return df.select(*lines.columns, "status", F.when(F.col("status") == "ok", nums).alias("features"))

@@ -89,3 +89,16 @@ def test_loan_fields_and_baskets(spark):
     b = spark.createDataFrame([(1, " tea  milk tea "), (2, "")], "basket_id long, line string")
     got = {r["basket_id"]: r["items"] for r in L.parse_basket(b).collect()}
     assert got == {1: ["tea", "milk", "tea"], 2: []}
+
+
+def test_vectors_and_prediction_join(spark):
+    from ratewise.operators.ratings import join_predictions, regression_error
+    rows = ["0.5 1.5", "1\t2\t3", "", "1 x"]
+    got = {r["line_id"]: (r["status"], r["features"]) for r in L.parse_vectors(_lines(spark, rows)).collect()}
+    assert got == {0: ("ok", [0.5, 1.5]), 1: ("ok", [1.0, 2.0, 3.0]), 2: ("blank", None), 3: ("bad", None)}
+    actual = spark.createDataFrame([(1, 1, 4.0), (1, 1, 2.0), (2, 1, 3.0)], "user_id long, item_id long, rating double")
+    pred = spark.createDataFrame([(1, 1, 3.0), (3, 1, 1.0)], "user_id long, item_id long, prediction double")
+    joined = join_predictions(actual, pred)
+    assert joined.count() == 2
+    err = regression_error(joined).first()
+    assert err["n_scored"] == 2 and abs(err["mse"] - 1.0) < 1e-12
