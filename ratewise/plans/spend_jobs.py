@@ -105,7 +105,7 @@ def spend_svd(spark: SparkSession, tables_dir: str, k: int = 2, rcond: float = 1
 def kmeans_spend_cost_by_k(spark: SparkSession, tables_dir: str, ks=tuple(range(2, 9)),
                            max_iter: int = 20, seed: int = 1) -> DataFrame:
     """Total squared distance to the nearest center for each k (an elbow
-    curve for choosing k), with k = 1 (the overall mean) as the reference
+    curve for choosing k), with k = 1 (the overall mean) as the baseline
     row.  The points are read once and persisted for all fits."""
     pts = spend_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
