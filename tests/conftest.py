@@ -47,11 +47,9 @@ def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits=6):
+def _norm(v, digits):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return "nan" if math.isnan(v) else round(v, digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
@@ -61,13 +59,26 @@ def _norm(v, digits=6):
     return v
 
 
-def canon(rows, digits=6):
-    """Rows as a sorted list of tuples with floats rounded."""
-    return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
+def canon(rows, digits=3):
+    """Rows as tuples, sorted on their values with floats coarsely rounded."""
+    return sorted((tuple(r) for r in rows), key=lambda r: repr(tuple(_norm(x, digits) for x in r)))
 
 
-def assert_same_rows(spark_rows, duck_rows, digits=6):
-    a, b = canon(spark_rows, digits), canon(duck_rows, digits)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if hasattr(a, "asDict") and hasattr(b, "__len__"):
+        return _close(tuple(a), tuple(b))
+    return a == b
+
+
+def assert_same_rows(spark_rows, duck_rows):
+    """Same multiset of rows; floats equal to a relative 1e-9."""
+    a, b = canon(spark_rows), canon(duck_rows)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"

@@ -297,3 +297,16 @@ def test_naive_bayes_jobs(spark, sf001):
 def test_cost_by_k(spark, sf001):
     rows = {r["k"]: r["cost"] for r in spend_jobs.kmeans_spend_cost_by_k(spark, sf001, ks=(2, 4)).collect()}
     assert set(rows) == {1, 2, 4} and rows[2] <= rows[1] and rows[4] <= rows[1]
+
+
+def test_implicit_recommendations(spark, sf001):
+    recs = recommend_jobs.implicit_recommend_all_users(spark, sf001).collect()
+    users = _valid(spark, sf001).select("user_id").distinct().count()
+    assert len({r["user_id"] for r in recs}) == users
+    by_user = {}
+    for r in recs:
+        by_user.setdefault(r["user_id"], []).append((r["rank"], r["score"], r["item_id"]))
+    for rows in by_user.values():
+        rows.sort()
+        assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a[1] >= b[1] for a, b in zip(rows, rows[1:])) and len({r[2] for r in rows}) == len(rows)
