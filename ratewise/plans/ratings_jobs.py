@@ -11,6 +11,7 @@ from ratewise.operators import ratings as R
 from ratewise.operators import similarity as S
 from ratewise.operators.matrix import transpose
 from ratewise.plans.common import report, run_folder, write_table
+from ratewise.session import shared_dir
 from ratewise.tables import read_table
 
 RATING_OUT = ["user_id", "item_id", "rating", "ts", "received_at"]
@@ -107,10 +108,18 @@ def user_rating_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.user_rating_vectors(R.current_ratings(load_ratings(spark, tables_dir)))
 
 
+def _checkpointed_current(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
+    """The current ratings, written to the checkpoint folder once: the pair
+    jobs read them many times (norms, item counts, both sides of the join),
+    and a checkpoint replaces each re-scan and re-reduction of the raw
+    events with a scan of the reduced table."""
+    shared_dir(spark)
+    return R.current_ratings(load_ratings(spark, tables_dir)).select(*cols).checkpoint(eager=True)
+
+
 def user_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact cosine similarity of every pair of users sharing an item."""
-    cur = R.current_ratings(load_ratings(spark, tables_dir)).select("user_id", "item_id", "rating")
-    return S.cosine_pairs(cur)
+    return S.cosine_pairs(_checkpointed_current(spark, tables_dir, ["user_id", "item_id", "rating"]))
 
 
 def similar_user_top_pairs(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
@@ -123,7 +132,7 @@ def similar_user_top_pairs(spark: SparkSession, tables_dir: str, k: int = 50) ->
 def user_cf_rating_prediction(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Predict held-out current ratings (ts % 10 in 8-9) from the ``k`` most
     similar users over the remaining ratings, centered on user means."""
-    cur = R.current_ratings(load_ratings(spark, tables_dir)).select("user_id", "item_id", "rating", "ts")
+    cur = _checkpointed_current(spark, tables_dir, ["user_id", "item_id", "rating", "ts"])
     held = F.pmod(F.col("ts"), F.lit(10)) >= 8
     matrix = cur.where(~held).select("user_id", "item_id", "rating")
     targets = cur.where(held).select("user_id", "item_id", F.col("rating").alias("actual"))
@@ -159,7 +168,7 @@ def user_similarity_approx(spark: SparkSession, tables_dir: str, threshold: floa
                            seed: int = 17) -> DataFrame:
     """User pairs with cosine similarity of at least ``threshold`` found by
     locality-sensitive hashing instead of the exact all-pairs join."""
-    cur = R.current_ratings(load_ratings(spark, tables_dir)).select("user_id", "item_id", "rating")
+    cur = _checkpointed_current(spark, tables_dir, ["user_id", "item_id", "rating"])
     return S.approx_similar_pairs(cur, threshold, seed)
 
 
