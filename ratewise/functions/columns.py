@@ -86,9 +86,11 @@ def rating_invalid_reason(c="rating") -> Column:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    Done as ``max(struct(order..., keep...))`` so the reduction is a plain
-    hash aggregate with map-side partial aggregation: no sort, no window, and
-    a hot key costs one partial row per task instead of all its rows.
+    Done as ``max(struct(order..., keep...))``: one aggregate with map-side
+    partial aggregation, so a hot key costs one partial row per task
+    instead of all its rows, and no window has to gather a key's rows.
+    Spark runs it sort-based (partial sort-aggregate, exchange, final
+    sort-aggregate) because the buffer is a struct.
     """
     fields = list(dict.fromkeys(order + [k for k in keep if k not in keys]))
     best = F.max(F.struct(*[F.col(f) for f in fields])).alias("_best")

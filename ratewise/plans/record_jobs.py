@@ -33,7 +33,7 @@ def parse_update_time(c) -> F.Column:
 def merge_loan_records(records: DataFrame) -> DataFrame:
     """One current record per application: the latest parsed update time
     wins (no time ranks lowest), then the larger line id.  A max over a
-    struct, so it is a single hash aggregate with partial aggregation."""
+    struct: one aggregate with partial aggregation, no window."""
     r = records.select(
         F.trim(F.col("loanappid")).alias("loanappid"), "line_id", "basic",
         parse_update_time(F.col("update_time")).alias("t"),
