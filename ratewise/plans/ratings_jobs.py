@@ -11,7 +11,6 @@ from ratewise.operators import ratings as R
 from ratewise.operators import similarity as S
 from ratewise.operators.matrix import transpose
 from ratewise.plans.common import report, run_folder, write_table
-from ratewise.session import shared_dir
 from ratewise.tables import read_table
 
 RATING_OUT = ["user_id", "item_id", "rating", "ts", "received_at"]
@@ -109,12 +108,14 @@ def user_rating_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checkpointed_current(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
-    """The current ratings, written to the checkpoint folder once: the pair
-    jobs read them many times (norms, item counts, both sides of the join),
-    and a checkpoint replaces each re-scan and re-reduction of the raw
-    events with a scan of the reduced table."""
-    shared_dir(spark)
-    return R.current_ratings(load_ratings(spark, tables_dir)).select(*cols).checkpoint(eager=True)
+    """The current ratings, written once as a parquet table in a fresh run
+    folder below the shared checkpoint folder: the pair jobs read them many
+    times (norms, item counts, both sides of the join), and a columnar scan
+    of the reduced table replaces each re-scan and re-reduction of the raw
+    events."""
+    folder = run_folder(spark, "current_ratings")
+    write_table(R.current_ratings(load_ratings(spark, tables_dir)).select(*cols), f"{folder}/current")
+    return spark.read.parquet(f"{folder}/current")
 
 
 def user_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
