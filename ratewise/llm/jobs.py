@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import decontamination
+from ratewise.llm import decontamination, near_duplicates
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.contamination(found).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates; the smallest id of a group is kept."""
+    found = near_duplicates.near_duplicates(_read(spark, tables_dir, "documents"))
+    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
