@@ -50,10 +50,15 @@ _UP, _DOWN = _powers(_BASE, _SLICE + 1), _powers(_BASE_INVERSE, _SLICE + 1)
 
 @dataclass
 class Words:
-    """Hashes of the words of a column in order; text i owns ``bounds[i]:bounds[i + 1]``."""
+    """Hashes of the words of a column in order; text i owns ``bounds[i]:bounds[i + 1]``.
+
+    ``starts`` and ``ends`` place each word in the column's bytes.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray | None = None
+    ends: np.ndarray | None = None
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +97,7 @@ def hash_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
         # A word longer than a slice stands alone in its own, at power 0.
         hashes[at:upto] = totals if down is None else totals * down[starts[at:upto] - low]
         at = upto
-    return Words(mix(hashes), np.searchsorted(starts, offsets))
+    return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends)
 
 
 def hash_shingles(words: Words, width: int) -> Words:
