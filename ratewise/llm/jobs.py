@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import decontamination, near_duplicates
+from ratewise.llm import decontamination, lattice, near_duplicates, toxicity
+
+
+def _remainder(id_col: str, parts: int):
+    """A fixed number from 0 to ``parts`` - 1 for each id, to hold rows out of training."""
+    return F.crc32(F.col(id_col).cast("string")) % parts
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +40,18 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each document's group of near duplicates; the smallest id of a group is kept."""
     found = near_duplicates.near_duplicates(_read(spark, tables_dir, "documents"))
     return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model trained on four fifths of the labels."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _read(spark, tables_dir, "labels").where(_remainder("doc_id", 5) != 0))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's log10 probability, by a model of nine tenths of the documents."""
+    scored = lattice.score_texts(_read(spark, tables_dir, "documents"), _remainder("doc_id", 10) != 0, _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
