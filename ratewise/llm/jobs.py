@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import decontamination, lattice, near_duplicates, toxicity
+from ratewise.llm import byte_bpe, decontamination, lattice, near_duplicates, piece_counts, toxicity
 
 
 def _remainder(id_col: str, parts: int):
@@ -55,3 +55,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     """Each document's log10 probability, by a model of nine tenths of the documents."""
     scored = lattice.score_texts(_read(spark, tables_dir, "documents"), _remainder("doc_id", 10) != 0, _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     return scored.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of the bytes decoded from them."""
+    path = _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    ids = byte_bpe.encode(_read(spark, tables_dir, "documents").select("doc_id", "text"), path).drop("text")
+    return byte_bpe.decode(ids, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's length in greedy longest-match tokens."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_counts.count_tokens(docs, _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)).select("doc_id", "n_tokens")

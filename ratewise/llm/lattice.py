@@ -26,12 +26,12 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.words import SPACED, Words, by_bytes, hash_words, mix, text_buffer
+from ratewise.llm.words import SPACED, by_bytes, hash_words, text_buffer
 from ratewise.session import shared_dir
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text in one block, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Added to every count, of words and of pieces.
 SMOOTHING = 0.1
 #: Stands for the end of a text among word hashes.
@@ -60,6 +60,9 @@ class Lattice:
     """Pieces with natural log probabilities."""
 
     def __init__(self, pieces: list[bytes], logs: np.ndarray):
+        # Pieces with capitals or a space inside cannot occur in a lower-case word.
+        fit = [i for i, p in enumerate(pieces) if p == p.lower() and b" " not in p[1:]]
+        pieces, logs = [pieces[i] for i in fit], logs[fit]
         hashes = np.array([int((_VALUES[np.frombuffer(p, np.uint8)] * _powers(_STEP, len(p))).sum(dtype=np.uint64)) for p in pieces], dtype=np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.logs = hashes[order], np.append(logs[order], -np.inf)
@@ -92,56 +95,63 @@ class Lattice:
         return found
 
 
-def _count(ranks: dict[bytes, int]):
-    """Word and piece counts of each block; words of other than training texts come with a count of 0."""
-    def count(key, table):
+def _count(key, table):
+    """The words of one block with their counts in training texts, 0 for words of other texts only."""
+    column = table.column(1).combine_chunks()
+    words, data = hash_words(column, SPACED), text_buffer(column)[0]
+    learned = table.column(2).to_numpy()
+    own, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    each = np.bincount(which, np.repeat(learned, np.diff(words.bounds)), len(own))
+    letters = [_LOWER[data[a:b]].tobytes() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+    return pa.table({
+        "block": pa.array(np.full(len(own) + 1, key[0].as_py())), "word": pa.array(np.append(own, np.uint64(END)).view(np.int64)),
+        "letters": pa.array([*letters, None], pa.binary()), "n": pa.array(np.append(each, learned.sum()).astype(np.int64))})
+
+
+def _pieces(ranks: dict[bytes, int]):
+    """How often each piece is used when every word is cut by merging pieces in the order of their ranks."""
+    def pieces(batches):
         encoder = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        hashes, times, pieces = [], [], np.zeros(len(ranks))
-        for batch in by_bytes(table.to_batches(), 1):
-            words, data = hash_words(batch.column(1), SPACED), text_buffer(batch.column(1))[0]
-            learned = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), np.diff(words.bounds))
-            own, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            each = np.bincount(which, learned, len(own)).astype(np.int64)
-            hashes.append(own)
-            times.append(each)
-            used = first[each > 0]
-            texts = [" " + _LOWER[data[a:b]].tobytes().decode() for a, b in zip(words.starts[used].tolist(), words.ends[used].tolist())]
-            ids = encoder.encode_ordinary_batch(texts, num_threads=1)
+        times = np.zeros(len(ranks), dtype=np.int64)
+        for batch in batches:
+            ids = encoder.encode_ordinary_batch([" " + w.decode() for w in batch.column(0).to_pylist()], num_threads=1)
             if ids:
-                pieces += np.bincount(np.concatenate(ids).astype(np.int64), np.repeat(each[each > 0], [len(x) for x in ids]), len(ranks))
-        own, which = np.unique(np.concatenate([*hashes, [np.uint64(END)]]), return_inverse=True)
-        ends = int(np.sum(table.column(2).to_numpy()))
-        each = np.bincount(which, np.concatenate([*times, [ends]]), len(own)).astype(np.int64)
-        seen = np.flatnonzero(pieces)
-        size = len(own) + len(seen)
-        return pa.table({
-            "block": pa.array(np.full(size, key[0].as_py())), "piece": pa.array(np.arange(size) >= len(own)),
-            "word": pa.array(np.concatenate([own.view(np.int64), seen])), "n": pa.array(np.concatenate([each, pieces[seen].astype(np.int64)]))})
-    return count
+                np.add.at(times, np.concatenate(ids).astype(np.int64), np.repeat(batch.column(1).to_numpy(), [len(x) for x in ids]))
+        used = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], names=["piece", "n"])
+    return pieces
 
 
-def _score(lattice: Lattice, end_log: float, total: int, distinct: int):
+def _weigh(lattice: Lattice):
+    """Replace the letters of each word by its log10 probability; the end has none."""
+    def weigh(batches):
+        for batch in by_bytes(batches, 0):
+            data, bounds = text_buffer(batch.column(0))
+            logs = np.zeros(batch.num_rows)
+            words = np.flatnonzero(np.diff(bounds))
+            logs[words] = lattice.log_probability(data, bounds[words], bounds[words + 1]) / np.log(10)
+            yield pa.RecordBatch.from_arrays([pa.array(logs), *batch.columns[1:]], names=["log", *batch.schema.names[1:]])
+    return weigh
+
+
+def _score(end_log: float, total: int, distinct: int):
     floor = total + SMOOTHING * (distinct + 1)
 
-    def score(texts, counts):
-        order = np.argsort(keys := counts.column("word").to_numpy().view(np.uint64))
-        keys, times = np.append(keys[order], np.uint64(0)), np.append(counts.column("n").to_numpy()[order], 0)
-        parts = []
-        for batch in by_bytes(texts.to_batches(), 1):
-            words, data = hash_words(batch.column(1), SPACED), text_buffer(batch.column(1))[0]
-            own, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            at = np.searchsorted(keys[:-1], np.append(own, np.uint64(END)))
-            count = np.where(keys[at] == np.append(own, np.uint64(END)), times[at], 0)
-            base = np.log10((count + SMOOTHING) / floor) if floor else np.zeros(len(count))
-            logs = lattice.log_probability(data, words.starts[first], words.ends[first]) / np.log(10)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
-            add = lambda values, end: np.bincount(owner, values[which], batch.num_rows) + end
-            parts.append(pa.table({
-                "id": batch.column(0), "learned": batch.column(2), "n_tokens": np.diff(words.bounds) + 1,
-                "n_known": add((count > 0)[:-1].astype(float), count[-1] > 0).astype(np.int64),
-                "base_score": add(base[:-1], base[-1]), "score": add(logs, end_log)}))
-        return pa.concat_tables(parts) if parts else pa.table({n: pa.array([], t) for n, t in (
-            ("id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()))})
+    def score(texts, dictionary):
+        keys = dictionary.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, logs = keys[order], dictionary.column("log").to_numpy()[order]
+        times = dictionary.column("n").to_numpy()[order]
+        base = np.log10((times + SMOOTHING) / floor)
+        end = int(np.searchsorted(keys, np.uint64(END)))
+        words = hash_words(texts.column(1).combine_chunks(), SPACED)
+        at = np.searchsorted(keys, words.hashes)
+        size = texts.num_rows
+        owner = np.repeat(np.arange(size), np.diff(words.bounds))
+        add = lambda values: np.bincount(owner, values[at], size)
+        return pa.table({
+            "id": texts.column(0), "learned": texts.column(2), "n_tokens": np.diff(words.bounds) + 1,
+            "n_known": (add(times > 0) + (times[end] > 0)).astype(np.int64), "base_score": add(base) + base[end], "score": add(logs) + end_log})
     return score
 
 
@@ -156,20 +166,23 @@ def score_texts(docs: DataFrame, learned: Column, ranks_path: str, id_col: str =
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(size // BLOCK_BYTES + 1)))
-    counts = rows.select("id", "text", "learned", "block").groupBy("block").applyInArrow(_count(ranks), "block long, piece boolean, word long, n long")
+    blocks = rows.select("id", "text", "learned", "block").groupBy("block")
     # Each word's blocks come along, so that its total finds the way back to them.
-    totals = counts.groupBy("piece", "word").agg(F.sum("n").alias("n"), F.collect_set("block").alias("blocks")).where("n > 0").checkpoint()
-    known = totals.where("not piece")
+    words = blocks.applyInArrow(_count, "block long, word long, letters binary, n long").groupBy("word").agg(
+        F.first("letters").alias("letters"), F.sum("n").alias("n"), F.collect_set("block").alias("blocks")).checkpoint()
+    known = words.where("n > 0")
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = (known.where(F.col("word") == END).select("n").first() or [0])[0]
     pieces = sorted(ranks, key=ranks.get)
     times = np.full(len(pieces), SMOOTHING)
-    for piece, n in totals.where("piece").select("word", "n").collect():  # at most the vocabulary
+    used = known.where("letters is not null").select("letters", "n").mapInArrow(_pieces(ranks), "piece long, n long")
+    for piece, n in used.groupBy("piece").agg(F.sum("n")).collect():  # at most the vocabulary
         times[piece] += n
     everything = times.sum() + ends + SMOOTHING
     lattice = Lattice(pieces, np.log(times / everything))
-    dictionary = known.select(F.explode("blocks").alias("block"), "word", "n")
-    scored = rows.select("id", "text", "learned", "block").groupBy("block").cogroup(dictionary.groupBy("block")).applyInArrow(
-        _score(lattice, float(np.log10((ends + SMOOTHING) / everything)), total, distinct),
+    dictionary = words.select("letters", "word", "n", "blocks").mapInArrow(
+        _weigh(lattice), "log double, word long, n long, blocks array<long>").select(F.explode("blocks").alias("block"), "word", "n", "log")
+    scored = blocks.cogroup(dictionary.groupBy("block")).applyInArrow(
+        _score(float(np.log10((ends + SMOOTHING) / everything)), total, distinct),
         "id long, learned boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))

@@ -30,7 +30,7 @@ PASSAGE_WORDS = 12
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 #: Bytes and rows of labeled text that training reads at most, about: whole rows, chosen by a hash of their id.
-TRAINING_BYTES = 24 << 20
+TRAINING_BYTES = 16 << 20
 TRAINING_TEXTS = 12_000
 #: Training texts that an n-gram must occur in to get a vector.
 COMMON = 3
