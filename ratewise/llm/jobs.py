@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import byte_bpe, decontamination, lattice, near_duplicates, piece_counts, toxicity
+from ratewise.llm import byte_bpe, decontamination, lattice, near_duplicates, piece_counts, secrets, sharding, toxicity
 
 
 def _remainder(id_col: str, parts: int):
@@ -70,3 +70,21 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     """Each document's length in greedy longest-match tokens."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     return piece_counts.count_tokens(docs, _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)).select("doc_id", "n_tokens")
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """A shard and a place in it for each document; equal texts go together and the shards' row counts are even."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same_text"))
+    return sharding.assign_shards(docs, F.array("same_text"), shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many credentials each document holds, and where."""
+    plain = F.filter("spans", lambda s: s["plain"])
+    number = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secrets.find_secrets(_read(spark, tables_dir, "documents")).select(
+        F.col("id").alias("doc_id"), *map(number, ("assign", "access", "hex")),
+        F.sha2(secrets.listed(plain), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
