@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import byte_bpe, decontamination, lattice, near_duplicates, piece_counts, secrets, sharding, toxicity
+from ratewise.llm import byte_bpe, decontamination, lattice, near_duplicates, piece_counts, prefix_forest, secrets, sharding, toxicity
 
 
 def _remainder(id_col: str, parts: int):
@@ -88,3 +88,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secrets.find_secrets(_read(spark, tables_dir, "documents")).select(
         F.col("id").alias("doc_id"), *map(number, ("assign", "access", "hex")),
         F.sha2(secrets.listed(plain), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return prefix_forest.nearest(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
