@@ -1,38 +1,11 @@
-"""String, array, map and vector column operators.
-
-Each is a built-in Spark expression over a column, so it runs inside the
-JVM with whole-stage code generation; none brings data to the driver.
-"""
+"""Text forms of recommendation lists and association rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratewise.functions.columns import col_of, double_or_zero
-
-
-def extract_number(c, pattern: str, letter: str = "", replacement: str = "") -> Column:
-    """Keep strings matching ``pattern``; in the first match replace
-    ``letter`` by ``replacement`` and parse its first run of digits and
-    commas as a number (a number with a comma gives 0).  Non-matching
-    strings give NULL."""
-    c = col_of(c)
-    match = F.regexp_substr(c, F.lit(pattern))
-    if letter:
-        match = F.replace(match, F.lit(letter), F.lit(replacement))
-    digits = F.regexp_substr(match, F.lit("[0-9,]+"))
-    return F.when(c.rlike(pattern), double_or_zero(digits))
-
-
-def first_field(c, sep: str = ",") -> Column:
-    """The text before the first ``sep``."""
-    return F.substring_index(col_of(c), sep, 1)
-
-
-def format_fixed(c, spec: str = "%1.2f") -> Column:
-    """A number formatted with a printf-style ``spec``, such as '%2d' or '%1.2f'."""
-    return F.format_string(spec, col_of(c))
+from ratewise.functions.columns import col_of
 
 
 def format_ranked(items, scores, sep: str = ",") -> Column:
@@ -42,80 +15,7 @@ def format_ranked(items, scores, sep: str = ",") -> Column:
         p["i"].cast("string"), F.lit(":"), p["s"].cast("string"))), sep), F.lit(sep))
 
 
-def format_itemset(items) -> Column:
-    """An itemset as '[a,b]'."""
-    return F.concat(F.lit("["), F.array_join(col_of(items), ","), F.lit("]"))
-
-
 def format_rule(antecedent, consequent, confidence) -> Column:
     """A rule as 'a,b-->c-->confidence'."""
     return F.concat(F.array_join(col_of(antecedent), ","), F.lit("-->"), col_of(consequent).cast("string"),
                     F.lit("-->"), col_of(confidence).cast("string"))
-
-
-def values_above(numbers, threshold: float) -> Column:
-    """The elements of an array greater than ``threshold``."""
-    return F.filter(col_of(numbers), lambda x: x > F.lit(threshold))
-
-
-def expand_by_case(cases: list[tuple[Column, list]], element_type: str = "string",
-                   default: list | None = None) -> Column:
-    """One array of values per input, chosen by the first matching case
-    (``[(condition, [values...]), ...]``), every branch cast to
-    ``array<element_type>``; explode it to flatten."""
-    expr = None
-    for cond, values in cases:
-        arr = F.array(*[(v if isinstance(v, Column) else F.lit(v)).cast(element_type) for v in values])
-        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-    if default is not None:
-        expr = expr.otherwise(F.array(*[F.lit(v).cast(element_type) for v in default]))
-    return expr
-
-
-def sparse_to_dense(size, indices, values) -> Column:
-    """A dense array from a sparse (size, indices, values) triple; indices
-    need not be sorted but must be distinct."""
-    m = F.map_from_arrays(col_of(indices), col_of(values))
-    return F.transform(F.sequence(F.lit(0), col_of(size) - 1),
-                       lambda j: F.coalesce(F.try_element_at(m, j), F.lit(0.0)))
-
-
-def element(vec, index) -> Column:
-    """Element ``index`` (0-based) of a dense array, NULL when out of range."""
-    return F.get(col_of(vec), index)
-
-
-def map_put(m, key, value) -> Column:
-    """The map with ``key`` set to ``value`` (inserted or overwritten)."""
-    k = key if isinstance(key, Column) else F.lit(key)
-    v = value if isinstance(value, Column) else F.lit(value)
-    rest = F.map_filter(col_of(m), lambda mk, mv: mk != k)
-    return F.map_concat(rest, F.create_map(k, v))
-
-
-def map_keep(m, predicate) -> Column:
-    """The entries whose value satisfies ``predicate``."""
-    return F.map_filter(col_of(m), lambda k, v: predicate(v))
-
-
-def map_get(m, key) -> Column:
-    """The value at ``key``, NULL when absent."""
-    return F.try_element_at(col_of(m), key if isinstance(key, Column) else F.lit(key))
-
-
-def array_set(arr, index: int, value) -> Column:
-    """The array with element ``index`` (0-based) replaced by ``value``."""
-    a = col_of(arr)
-    v = value if isinstance(value, Column) else F.lit(value)
-    return F.transform(a, lambda x, i: F.when(i == index, v).otherwise(x))
-
-
-def array_insert_at(arr, index: int, value) -> Column:
-    """The array with ``value`` inserted before element ``index`` (0-based)."""
-    v = value if isinstance(value, Column) else F.lit(value)
-    return F.array_insert(col_of(arr), index + 1, v)
-
-
-def array_remove_at(arr, index: int) -> Column:
-    """The array without element ``index`` (0-based)."""
-    return F.filter(col_of(arr), lambda x, i: i != index)

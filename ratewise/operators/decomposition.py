@@ -76,12 +76,15 @@ def project(features: str, vectors: np.ndarray) -> list[Column]:
 
 def truncated_svd(points: DataFrame, k: int, d: int, rcond: float = 1e-9, features: str = "features"):
     """Singular values and right singular vectors of the uncentered matrix
-    from its Gram matrix; values below ``rcond`` times the largest are
+    by its Gram matrix; values below ``rcond`` times the largest are
     dropped.  Returns (s, V) with V's columns signed by their
     largest-magnitude element."""
     _, _, g = _moments(points, d, features)
     vals, vecs = np.linalg.eigh(g)
     order = np.argsort(vals)[::-1][:k]
-    s = np.sqrt(np.clip(vals[order], 0.0, None))
+    # Roots of the Gram matrix's eigenvalues are noise below about 1e-8 of the
+    # largest, so each value is measured again as the length of A v.
+    lengths = [F.sqrt(F.sum(c * c)) for c in project(features, vecs[:, order])]
+    s = np.array([x or 0.0 for x in points.agg(*lengths).first()])
     keep = s > rcond * (s[0] if len(s) else 0.0)
     return s[keep], _orient(vecs[:, order][:, keep])

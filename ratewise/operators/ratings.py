@@ -82,13 +82,12 @@ def top_items(ratings: DataFrame, catalog: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most-rated items with ranks from 1 and catalog titles.
 
     Ordered by count descending, then item id.  The limit is planned as a
-    per-partition top-k; only ``k`` rows reach the title lookup, so that
-    side is broadcast with a size bound of ``k``.
+    per-partition top-k.  Its ``k`` rows are broadcast to the catalog, and
+    only the titles found there are joined back.
     """
     top = item_popularity(ratings).orderBy(F.desc("n_ratings"), F.asc("item_id")).limit(int(k))
-    titled = F.broadcast(top).join(
-        catalog.select("item_id", "title"), "item_id", "left"
-    )
+    titles = catalog.select("item_id", "title").join(F.broadcast(top.select("item_id")), "item_id")
+    titled = top.join(F.broadcast(titles), "item_id", "left")
     w = Window.orderBy(F.desc("n_ratings"), F.asc("item_id"))
     return titled.select(
         F.row_number().over(w).cast("int").alias("rank"), "item_id", "title", "n_ratings"
@@ -201,7 +200,7 @@ def validate_answers(answers: DataFrame) -> DataFrame:
     """
     t = F.regexp_replace(F.col("answer"), r"^[ \t\n]+|[ \t\n]+$", "")
     status = (
-        F.when(t.rlike("^[1-5]$"), F.lit("accepted"))
+        F.when(t.isin("1", "2", "3", "4", "5"), F.lit("accepted"))
         .when(t == "0", F.lit("skipped"))
         .otherwise(F.lit("rejected"))
     )
@@ -222,17 +221,14 @@ def unrated_catalog_items(checked: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each new user with an accepted answer, every catalog item without
     an accepted answer from that user.
 
-    Users × catalog is the result itself.  The catalog is a fixed-size
-    dimension table, so it is the broadcast side of a join on a constant
-    key; the rated items are then removed with a left-anti join on
-    (user, item).
+    Users × catalog is the result itself, so it is written as the cross join
+    it is; Spark broadcasts the catalog when its measured size allows.  The
+    rated items are then removed with a left-anti join on (user, item).
     """
     accepted = checked.where(F.col("status") == "accepted").select("user_id", "item_id")
     users = accepted.select("user_id").distinct()
     items = catalog.select("item_id").distinct()
-    pairs = users.withColumn("_k", F.lit(0)).join(
-        F.broadcast(items.withColumn("_k", F.lit(0))), "_k"
-    ).drop("_k")
+    pairs = users.crossJoin(items)
     return pairs.join(accepted.distinct(), ["user_id", "item_id"], "left_anti")
 
 

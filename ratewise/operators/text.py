@@ -100,7 +100,7 @@ def lda_topics(docs: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 0,
     """
     spark = docs.sparkSession
     tokens = docs.select(key, terms(body).alias("tokens")).where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=1 << 30).fit(tokens)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=2**31 - 1).fit(tokens)
     corpus = cv.transform(tokens).select(F.col(key).alias("id"), "features")
     model = LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="features").fit(corpus)
     topics = model.topicsMatrix().toArray()

@@ -77,12 +77,12 @@ def split_random_weights(spark: SparkSession, tables_dir: str, weights=(0.8, 0.2
                          seed: int = 42) -> DataFrame:
     """Valid ratings split train/test at random by ``weights`` under ``seed``.
 
-    Ratings have no unique key, so the draw hashes the row's position in its
-    source file: the same seed and input give the same assignment however
-    the scan is partitioned.
+    Ratings have no unique key, so the draw hashes a row's values and its
+    number among identical rows: the same seed and input give the same
+    assignment wherever the rows lie.
     """
     v = R.valid_ratings(with_row_identity(load_ratings(spark, tables_dir)))
-    return R.split_random(v, list(weights), seed, ["_file", "_row"]).select(
+    return R.split_random(v, list(weights), seed, ["_values", "_copy"]).select(
         "user_id", "item_id", "rating", "ts", "split"
     )
 
@@ -180,3 +180,11 @@ def rating_matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = v.select((F.col("user_id") - 1).alias("i"), (F.col("item_id") - 1).alias("j"),
                        F.col("rating").alias("value"))
     return transpose(entries)
+
+
+def rating_matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns and filled cells of the sparse user x item matrix, indices counted from id 1."""
+    valid = R.valid_ratings(load_ratings(spark, tables_dir))
+    size = lambda col: F.coalesce(F.max(col), F.lit(0)).cast("long")
+    return valid.groupBy("user_id", "item_id").agg(F.lit(1)).agg(
+        size("user_id").alias("n_rows"), size("item_id").alias("n_cols"), F.count("*").alias("n_cells"))

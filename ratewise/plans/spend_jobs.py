@@ -53,7 +53,7 @@ def kmeans_lloyd_clusters(spark: SparkSession, tables_dir: str, k: int = 2, seed
     and reports the final centers and rounds."""
     folder = run_folder(spark, "kmeans_lloyd_clusters", out_dir)
     pts = spend_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    seeds = sample_exact(pts.dropDuplicates(["features"]), k, seed, "line_id").collect()
+    seeds = sample_exact(pts.groupBy("features").agg(F.min("line_id").alias("line_id")), k, seed, "line_id").collect()
     initial = [r["features"] for r in sorted(seeds, key=lambda r: r["line_id"])]
     centers, rounds, errors = K.lloyd(pts, initial, max_iter)
     out = K.assign(pts, centers).select("line_id", "cluster_id", "features")

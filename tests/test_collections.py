@@ -2,61 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from ratewise.functions import collections as C
-from ratewise.functions.columns import double_or_zero, vec_add, vec_scale, vec_sq_dist, vec_sq_norm, vec_sub
+from ratewise.functions.collections import format_ranked, format_rule
+from ratewise.functions.columns import vec_add, vec_scale, vec_sq_dist, vec_sq_norm, vec_sub
 from ratewise.operators import matrix as MX
 
 
-def test_extract_number_cases(spark):
-    df = spark.createDataFrame([("xyue8",), ("xyue40lei",), ("yue23",), ("yue 1,200",)], "s string")
-    got = [r["n"] for r in df.select(C.extract_number("s", "yue.[0-9][0-9,]*", "y", "Y").alias("n")).collect()]
-    assert got == [None, 40.0, 23.0, 0.0]
-
-
-def test_double_or_zero_and_first_field(spark):
-    df = spark.createDataFrame([("1.5",), ("abc",), (None,), ("a,b,c",)], "s string")
-    rows = df.select(double_or_zero("s").alias("d"), C.first_field("s").alias("f")).collect()
-    assert [r["d"] for r in rows] == [1.5, 0.0, 0.0, 0.0]
-    assert [r["f"] for r in rows] == ["1.5", "abc", None, "a"]
-
-
 def test_formats(spark):
-    df = spark.createDataFrame([(["a", "b"], "c", 0.75, [3, 1], [0.5, 0.25], 7)],
-                               "x array<string>, y string, c double, i array<int>, s array<double>, n int")
-    r = df.select(C.format_rule("x", "y", "c").alias("rule"), C.format_itemset("x").alias("set"),
-                  C.format_ranked("i", "s").alias("list"), C.format_fixed("n", "%2d").alias("n2"),
-                  C.format_fixed("c", "%1.2f").alias("c2")).first()
-    assert (r["rule"], r["set"], r["list"], r["n2"], r["c2"]) == ("a,b-->c-->0.75", "[a,b]", "3:0.5,1:0.25,", " 7", "0.75")
+    df = spark.createDataFrame([(["a", "b"], "c", 0.75, [3, 1], [0.5, 0.25])], "x array<string>, y string, c double, i array<int>, s array<double>")
+    r = df.select(format_rule("x", "y", "c").alias("rule"), format_ranked("i", "s").alias("list")).first()
+    assert (r["rule"], r["list"]) == ("a,b-->c-->0.75", "3:0.5,1:0.25,")
 
 
-def test_arrays_maps_and_vectors(spark):
-    df = spark.createDataFrame([([1.0, 2.0, 3.0], [4.0, 6.0, 8.0], {"a": 1, "b": 5})],
-                               "u array<double>, v array<double>, m map<string,int>")
-    r = df.select(
-        vec_add("u", "v").alias("add"), vec_sub("v", "u").alias("sub"), vec_scale("u", 2).alias("scale"),
-        vec_sq_norm("u").alias("n2"), vec_sq_dist("u", "v").alias("d2"),
-        C.values_above("v", 5.0).alias("above"), C.element("u", 1).alias("e1"), C.element("u", 9).alias("e9"),
-        C.array_set("u", 0, 9.0).alias("set"), C.array_insert_at("u", 1, 7.0).alias("ins"),
-        C.array_remove_at("u", 2).alias("rem"), F.array_contains("u", 2.0).alias("has"),
-        C.map_put("m", "a", 3).alias("put"), C.map_put("m", "c", 4).alias("add_key"),
-        C.map_keep("m", lambda v: v > 2).alias("keep"), C.map_get("m", "z").alias("missing"),
-        C.sparse_to_dense(F.lit(4), F.array(F.lit(3), F.lit(0)), F.array(F.lit(2.0), F.lit(1.0))).alias("dense"),
-    ).first()
+def test_vectors(spark):
+    df = spark.createDataFrame([([1.0, 2.0, 3.0], [4.0, 6.0, 8.0])], "u array<double>, v array<double>")
+    r = df.select(vec_add("u", "v").alias("add"), vec_sub("v", "u").alias("sub"), vec_scale("u", 2).alias("scale"),
+                  vec_sq_norm("u").alias("n2"), vec_sq_dist("u", "v").alias("d2")).first()
     assert r["add"] == [5.0, 8.0, 11.0] and r["sub"] == [3.0, 4.0, 5.0] and r["scale"] == [2.0, 4.0, 6.0]
-    assert r["n2"] == 14.0 and r["d2"] == 9.0 + 16.0 + 25.0
-    assert r["above"] == [6.0, 8.0] and r["e1"] == 2.0 and r["e9"] is None
-    assert r["set"] == [9.0, 2.0, 3.0] and r["ins"] == [1.0, 7.0, 2.0, 3.0] and r["rem"] == [1.0, 2.0]
-    assert r["has"] is True and r["put"] == {"a": 3, "b": 5} and r["add_key"] == {"a": 1, "b": 5, "c": 4}
-    assert r["keep"] == {"b": 5} and r["missing"] is None and r["dense"] == [1.0, 0.0, 0.0, 2.0]
-
-
-def test_expand_by_case(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
-    arr = C.expand_by_case([(F.col("x") == 1, [2]), (F.col("x") == 2, [4]), (F.col("x") == 3, ["a", "b"])])
-    flat = [r["v"] for r in df.orderBy("x").select(F.explode(arr).alias("v")).collect()]
-    assert flat == ["2", "4", "a", "b"]
+    assert r["n2"] == 14.0 and r["d2"] == 50.0
 
 
 def test_matrix_transpose_and_rows(spark):
