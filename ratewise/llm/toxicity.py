@@ -111,11 +111,13 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 1000, batch: int = 64
     bias = np.zeros(2, dtype=np.float32)
     if not len(texts):
         return Model(np.zeros(BUCKETS, np.float32), 0.0)
-    parts = [subwords(texts[low:low + 256]) for low in range(0, len(texts), 256)]
+    parts = [subwords(texts[low:low + 64]) for low in range(0, len(texts), 64)]
     shifts = np.cumsum([0, *(len(p[0]) for p in parts)])
     buckets = np.concatenate([p[0] for p in parts])
     begins = np.concatenate([p[1] + shift for p, shift in zip(parts, shifts)])
     heads = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))])
+    # From here on the parts are views, so that the n-grams are held once.
+    parts = [(buckets[low:high], p[1]) for p, low, high in zip(parts, shifts[:-1], shifts[1:])]
     ends = np.append(begins[1:], len(buckets))
     found = np.zeros(BUCKETS, dtype=np.int32)
     for low, high in zip(begins[heads[:-1]], ends[heads[1:] - 1]):
@@ -127,7 +129,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 1000, batch: int = 64
     rounds = max(1, steps * batch // len(texts))
     for step in range(rounds):
         model = Model(vectors @ (weights[1] - weights[0]), 0.0)
-        odds = np.concatenate([model.passages(*p[:2]) for p in parts])
+        odds = np.concatenate([model.passages(*p) for p in parts])
         # Early rounds look at random passages, later ones at the most toxic.
         odds = odds + random.gumbel(0, 1, len(odds)) * max(0.0, 1 - 3 * step / rounds)
         chosen = np.lexsort((odds, texts_of))[heads[1:] - 1]
@@ -156,8 +158,19 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     picked = F.broadcast(labels.where(chance < share))  # bounded by TRAINING_TEXTS
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(picked, "id")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = rows.where(chance < share * min(1.0, TRAINING_BYTES / max(size, 1))).orderBy("id", "label", "text").collect()
-    return train(pa.array([r.text for r in found], pa.string()), np.array([r.label for r in found], dtype=np.int64))
+    sample = rows.where(chance < share * min(1.0, TRAINING_BYTES / max(size, 1))).select("id", "label", "text")
+    # The sample is bounded, so one task can hold it; the driver only gets the model.
+    found = sample.repartition(1).sortWithinPartitions("id", "label", "text").mapInArrow(_train_task, "odds binary, bias double").first()
+    return Model(np.frombuffer(found.odds, np.float32), found.bias) if found else Model(np.zeros(BUCKETS, np.float32), 0.0)
+
+
+def _train_task(batches):
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    model = train(table.column("text").combine_chunks(), table.column("label").to_numpy().astype(np.int64))
+    yield pa.RecordBatch.from_arrays([pa.array([model.odds.astype(np.float32).tobytes()], pa.binary()), pa.array([model.bias])], names=["odds", "bias"])
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
