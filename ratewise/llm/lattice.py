@@ -2,8 +2,10 @@
 
 The pieces of an existing byte-level vocabulary are the arcs of a lattice over
 each word (with the space before it); a forward recursion in log space adds up
-all ways to cut the word into pieces.  Piece probabilities are counted over all
-training texts.  A text's probability is the product over its words and one
+all ways to cut the word into pieces.  Words of the training texts are arcs of
+their own, as likely as they are frequent there; the chance of meeting a new
+word is left to the pieces, whose probabilities are counted over the distinct
+training words.  A text's probability is the product over its words and one
 end, so it also sums over all cuts of the whole text.
 
 Word counts are kept as well, for a smoothed word-by-word base score.  They
@@ -109,39 +111,45 @@ def _count(key, table):
 
 
 def _pieces(ranks: dict[bytes, int]):
-    """How often each piece is used when every word is cut by merging pieces in the order of their ranks."""
+    """How often each piece is used when every distinct word is cut by merging pieces in the order of their ranks."""
     def pieces(batches):
         encoder = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         times = np.zeros(len(ranks), dtype=np.int64)
         for batch in batches:
             ids = encoder.encode_ordinary_batch([" " + w.decode() for w in batch.column(0).to_pylist()], num_threads=1)
             if ids:
-                np.add.at(times, np.concatenate(ids).astype(np.int64), np.repeat(batch.column(1).to_numpy(), [len(x) for x in ids]))
+                times += np.bincount(np.concatenate(ids).astype(np.int64), minlength=len(times))
         used = np.flatnonzero(times)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], names=["piece", "n"])
     return pieces
 
 
 def _weigh(lattice: Lattice):
-    """Replace the letters of each word by its log10 probability; the end has none."""
+    """Replace the letters of each word by the natural log of its probability; the end has none."""
     def weigh(batches):
         for batch in by_bytes(batches, 0):
             data, bounds = text_buffer(batch.column(0))
             logs = np.zeros(batch.num_rows)
             words = np.flatnonzero(np.diff(bounds))
-            logs[words] = lattice.log_probability(data, bounds[words], bounds[words + 1]) / np.log(10)
+            logs[words] = lattice.log_probability(data, bounds[words], bounds[words + 1])
             yield pa.RecordBatch.from_arrays([pa.array(logs), *batch.columns[1:]], names=["log", *batch.schema.names[1:]])
     return weigh
 
 
-def _score(end_log: float, total: int, distinct: int):
+def _score(total: int, distinct: int, ends: int):
     floor = total + SMOOTHING * (distinct + 1)
+    # Every distinct word was new once: that share of all words is left to the pieces.
+    everything, words_seen, kinds = total + 2 * SMOOTHING, total - ends, distinct - (ends > 0)
+    whole = words_seen / max(words_seen + kinds, 1) / everything
+    end_chance = (ends + SMOOTHING) / everything
+    spelled = 1 - end_chance - whole * words_seen
 
     def score(texts, dictionary):
         keys = dictionary.column("word").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        keys, logs = keys[order], dictionary.column("log").to_numpy()[order]
-        times = dictionary.column("n").to_numpy()[order]
+        keys, times = keys[order], dictionary.column("n").to_numpy()[order]
+        with np.errstate(divide="ignore"):
+            logs = np.logaddexp(dictionary.column("log").to_numpy()[order] + np.log(spelled), np.log(times * whole)) / np.log(10)
         base = np.log10((times + SMOOTHING) / floor)
         end = int(np.searchsorted(keys, np.uint64(END)))
         words = hash_words(texts.column(1).combine_chunks(), SPACED)
@@ -151,7 +159,7 @@ def _score(end_log: float, total: int, distinct: int):
         add = lambda values: np.bincount(owner, values[at], size)
         return pa.table({
             "id": texts.column(0), "learned": texts.column(2), "n_tokens": np.diff(words.bounds) + 1,
-            "n_known": (add(times > 0) + (times[end] > 0)).astype(np.int64), "base_score": add(base) + base[end], "score": add(logs) + end_log})
+            "n_known": (add(times > 0) + (times[end] > 0)).astype(np.int64), "base_score": add(base) + base[end], "score": add(logs) + np.log10(end_chance)})
     return score
 
 
@@ -175,14 +183,13 @@ def score_texts(docs: DataFrame, learned: Column, ranks_path: str, id_col: str =
     ends = (known.where(F.col("word") == END).select("n").first() or [0])[0]
     pieces = sorted(ranks, key=ranks.get)
     times = np.full(len(pieces), SMOOTHING)
-    used = known.where("letters is not null").select("letters", "n").mapInArrow(_pieces(ranks), "piece long, n long")
+    used = known.where("letters is not null").select("letters").mapInArrow(_pieces(ranks), "piece long, n long")
     for piece, n in used.groupBy("piece").agg(F.sum("n")).collect():  # at most the vocabulary
         times[piece] += n
-    everything = times.sum() + ends + SMOOTHING
-    lattice = Lattice(pieces, np.log(times / everything))
+    lattice = Lattice(pieces, np.log(times / times.sum()))
     dictionary = words.select("letters", "word", "n", "blocks").mapInArrow(
         _weigh(lattice), "log double, word long, n long, blocks array<long>").select(F.explode("blocks").alias("block"), "word", "n", "log")
     scored = blocks.cogroup(dictionary.groupBy("block")).applyInArrow(
-        _score(float(np.log10((ends + SMOOTHING) / everything)), total, distinct),
+        _score(total, distinct, ends),
         "id long, learned boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))

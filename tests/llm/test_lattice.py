@@ -55,6 +55,20 @@ def test_base_scores_equal_a_direct_count(spark, ranks, monkeypatch):
     assert all(r.train_tokens == total and math.isfinite(r.score) and r.score < 0 for r in found)
 
 
+def test_scores_sum_whole_words_and_all_segmentations(spark, ranks):
+    docs = spark.createDataFrame([(1, "ab ab abab"), (2, "ba ab"), (3, "AB baab")], "doc_id long, text string")
+    found = {r.id: r.score for r in lattice.score_texts(docs, F.col("doc_id") < 3, ranks).collect()}
+    seen, total, s = Counter(["ab"] * 3 + ["abab", "ba"]), 7, lattice.SMOOTHING
+    encoder = lattice.tiktoken.Encoding("test", pat_str=lattice.SPLIT, mergeable_ranks=lattice.read_ranks(ranks), special_tokens={})
+    used = Counter(i for w in seen for i in encoder.encode_ordinary(" " + w))
+    mass = sum(used.values()) + s * len(PIECES)
+    chance = {p: (used[i] + s) / mass for i, p in enumerate(PIECES)}
+    end, known = (2 + s) / (total + 2 * s), 5 / (5 + 3) * 5 / (total + 2 * s)
+    word = lambda w: known * seen[w] / 5 + (1 - end - known) * ways(b" " + w.encode(), chance)
+    for number, words in {1: ["ab", "ab", "abab"], 2: ["ba", "ab"], 3: ["ab", "baab"]}.items():
+        assert math.isclose(found[number], math.log10(end * math.prod(map(word, words))), rel_tol=1e-9)
+
+
 def test_no_rows_and_no_training_rows(spark, ranks):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert lattice.score_texts(none, F.lit(True), ranks).count() == 0
