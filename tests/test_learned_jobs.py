@@ -174,3 +174,18 @@ def test_grid_knn_equals_full_ranking(spark):
     assert got == want
     few = spark.createDataFrame(train[:2], "id string, height double, weight double, label int")
     assert M.knn_vote_rows(M.knn_grid(qu, few, 3)).count() == len(queries)
+
+
+def test_nearest_users_equal_brute_force_over_many_blocks(spark):
+    # Everyone rated item 0; users come in equal pairs, so similarities tie.
+    ratings = {u: {0: 3.0, 1 + u // 2 % 7: 1.0 + u // 2 % 5, 9 + u // 2 % 3: 0.5} for u in range(60)}
+    ratings[99] = {500: 4.0}  # shares no item
+    rows = [(u, i, r) for u, items in ratings.items() for i, r in items.items()]
+    norm = {u: math.sqrt(sum(r * r for r in items.values())) for u, items in ratings.items()}
+    want = set()
+    for u in ratings:
+        near = sorted((-min(1.0, sum(r * ratings[v][i] for i, r in ratings[u].items() if i in ratings[v]) / (norm[u] * norm[v])), v)
+                      for v in ratings if v != u and ratings[u].keys() & ratings[v].keys())
+        want |= {(u, v, round(-s, 12)) for s, v in near[:3]}
+    found = S.nearest_users(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), 3, block_ratings=40)
+    assert {(r.user_id, r.neighbor_id, round(r.similarity, 12)) for r in found.collect()} == want
