@@ -22,9 +22,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from ratewise.llm.lattice import SPLIT, read_ranks
+from ratewise.llm.lattice import read_ranks
 from ratewise.llm.words import by_bytes
 
+#: The vocabulary's split pattern.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Split matches remembered by a task; the memory is emptied when full.
 REMEMBERED = 200_000
 #: One printable character for every byte, none of them white space.

@@ -4,8 +4,10 @@ The pieces of an existing byte-level vocabulary are the arcs of a lattice over
 each word (with the space before it); a forward recursion in log space adds up
 all ways to cut the word into pieces.  Words of the training texts are arcs of
 their own, as likely as they are frequent there; the chance of meeting a new
-word is left to the pieces, whose probabilities are counted over the distinct
-training words.  A text's probability is the product over its words and one
+word is left to the pieces.  Their probabilities start from the vocabulary's
+order, most common first, and are fitted to the distinct training words by
+expectation maximization: each round counts how often every piece is used over
+all cuts of every word, weighted by their likelihood.  A text's probability is the product over its words and one
 end, so it also sums over all cuts of the whole text.
 
 Word counts are kept as well, for a smoothed word-by-word base score.  They
@@ -24,18 +26,20 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.words import SPACED, by_bytes, hash_words, text_buffer
 from ratewise.session import shared_dir
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text in one block, about.
 BLOCK_BYTES = 8 << 20
 #: Added to every count, of words and of pieces.
 SMOOTHING = 0.1
+#: Rounds of fitting piece probabilities.
+ROUNDS = 4
+#: Pieces of longer words are counted in stretches of so many bytes.
+STRETCH = 4096
 #: Stands for the end of a text among word hashes.
 END = 1
 
@@ -59,18 +63,22 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class Lattice:
-    """Pieces with natural log probabilities."""
+    """Pieces with natural log probabilities, in proportion to ``weights``."""
 
-    def __init__(self, pieces: list[bytes], logs: np.ndarray):
+    def __init__(self, pieces: list[bytes], weights: np.ndarray):
         # Pieces with capitals or a space inside cannot occur in a lower-case word.
         fit = [i for i, p in enumerate(pieces) if p == p.lower() and b" " not in p[1:]]
-        pieces, logs = [pieces[i] for i in fit], logs[fit]
+        pieces, weights = [pieces[i] for i in fit], weights[fit]
         hashes = np.array([int((_VALUES[np.frombuffer(p, np.uint8)] * _powers(_STEP, len(p))).sum(dtype=np.uint64)) for p in pieces], dtype=np.uint64)
         order = np.argsort(hashes)
-        self.hashes, self.logs = hashes[order], np.append(logs[order], -np.inf)
-        self.longest = max(map(len, pieces))
+        self.hashes, self.longest = hashes[order], max(map(len, pieces))
+        self.weigh(weights[order])
 
-    def _group(self, data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    def weigh(self, weights: np.ndarray) -> None:
+        """Give the pieces, in the order of ``hashes``, new probabilities."""
+        self.logs = np.append(np.log(weights / weights.sum()), -np.inf)
+
+    def _group(self, data: np.ndarray, starts: np.ndarray, length: int, uses: np.ndarray | None = None) -> np.ndarray:
         letters = np.full((len(starts), length + 1), 0x20, dtype=np.uint8)
         letters[:, 1:] = _LOWER[data[starts[:, None] + np.arange(length)]]
         sums = np.zeros((len(starts), length + 2), dtype=np.uint64)
@@ -78,22 +86,39 @@ class Lattice:
         back = _powers(_BACK, length + 1)
         total = np.full((len(starts), length + 2), -np.inf)
         total[:, 0] = 0
+        steps = []
         for end in range(1, length + 2):
             low = max(0, end - self.longest)
             arcs = (sums[:, end, None] - sums[:, low:end]) * back[low:end]
             at = np.minimum(np.searchsorted(self.hashes, arcs), len(self.hashes) - 1)
-            ways = total[:, low:end] + self.logs[np.where(self.hashes[at] == arcs, at, -1)]
+            at = np.where(self.hashes[at] == arcs, at, -1)
+            ways = total[:, low:end] + self.logs[at]
             most = ways.max(axis=1)
-            total[:, end] = most + np.log(np.exp(ways - most[:, None]).sum(axis=1))
+            shares = np.exp(ways - most[:, None])
+            whole = shares.sum(axis=1)
+            total[:, end] = most + np.log(whole)
+            if uses is not None:
+                steps.append((end, low, at, shares / whole[:, None]))
+        # Backwards, each place hands the chance that a cut passes it on to the arcs that lead there.
+        passed = np.zeros_like(total)
+        passed[:, -1] = 1
+        for end, low, at, shares in reversed(steps):
+            chance = shares * passed[:, end, None]
+            passed[:, low:end] += chance
+            found = at >= 0
+            uses += np.bincount(at[found], chance[found], len(uses))
         return total[:, -1]
 
-    def log_probability(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Natural log of the probability of each word, lower-cased and with a space before it."""
+    def log_probability(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, uses: np.ndarray | None = None) -> np.ndarray:
+        """Natural log of the probability of each word, lower-cased and with a space before it.
+
+        ``uses``, if given, is increased by the expected uses of every piece.
+        """
         found, lengths = np.empty(len(starts)), ends - starts
         for length in np.unique(lengths):
             same = np.flatnonzero(lengths == length)
             for part in np.array_split(same, -(-len(same) * (int(length) + 1) // (1 << 17))):
-                found[part] = self._group(data, starts[part], int(length))
+                found[part] = self._group(data, starts[part], int(length), uses)
         return found
 
 
@@ -110,18 +135,19 @@ def _count(key, table):
         "letters": pa.array([*letters, None], pa.binary()), "n": pa.array(np.append(each, learned.sum()).astype(np.int64))})
 
 
-def _pieces(ranks: dict[bytes, int]):
-    """How often each piece is used when every distinct word is cut by merging pieces in the order of their ranks."""
-    def pieces(batches):
-        encoder = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        times = np.zeros(len(ranks), dtype=np.int64)
-        for batch in batches:
-            ids = encoder.encode_ordinary_batch([" " + w.decode() for w in batch.column(0).to_pylist()], num_threads=1)
-            if ids:
-                times += np.bincount(np.concatenate(ids).astype(np.int64), minlength=len(times))
-        used = np.flatnonzero(times)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], names=["piece", "n"])
-    return pieces
+def _uses(lattice: Lattice):
+    """How often each piece is expected to be used in all distinct words."""
+    def expected(batches):
+        uses = np.zeros(len(lattice.hashes))
+        for batch in by_bytes(batches, 0):
+            data, bounds = text_buffer(batch.column(0))
+            each = -(-np.diff(bounds) // STRETCH)
+            within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            starts = np.repeat(bounds[:-1], each) + within * STRETCH
+            lattice.log_probability(data, starts, np.minimum(starts + STRETCH, np.repeat(bounds[1:], each)), uses)
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], names=["piece", "n"])
+    return expected
 
 
 def _weigh(lattice: Lattice):
@@ -181,12 +207,14 @@ def score_texts(docs: DataFrame, learned: Column, ranks_path: str, id_col: str =
     known = words.where("n > 0")
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = (known.where(F.col("word") == END).select("n").first() or [0])[0]
-    pieces = sorted(ranks, key=ranks.get)
-    times = np.full(len(pieces), SMOOTHING)
-    used = known.where("letters is not null").select("letters").mapInArrow(_pieces(ranks), "piece long, n long")
-    for piece, n in used.groupBy("piece").agg(F.sum("n")).collect():  # at most the vocabulary
-        times[piece] += n
-    lattice = Lattice(pieces, np.log(times / times.sum()))
+    lattice = Lattice(sorted(ranks, key=ranks.get), 1 / np.arange(1.0, len(ranks) + 1))
+    spelled = known.where("letters is not null").select("letters")
+    for _ in range(ROUNDS):
+        uses = np.full(len(lattice.hashes), SMOOTHING)
+        expected = spelled.mapInArrow(_uses(lattice), "piece long, n double").groupBy("piece").agg(F.sum("n"))
+        for piece, n in expected.collect():  # at most the vocabulary
+            uses[piece] += n
+        lattice.weigh(uses)
     dictionary = words.select("letters", "word", "n", "blocks").mapInArrow(
         _weigh(lattice), "log double, word long, n long, blocks array<long>").select(F.explode("blocks").alias("block"), "word", "n", "log")
     scored = blocks.cogroup(dictionary.groupBy("block")).applyInArrow(

@@ -19,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ratewise.llm.lattice import SPLIT, read_ranks
+from ratewise.llm.byte_bpe import SPLIT
+from ratewise.llm.lattice import read_ranks
 from ratewise.llm.words import by_bytes
 
 #: Words remembered by a task; the memory is emptied when full.

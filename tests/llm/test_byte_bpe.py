@@ -9,7 +9,8 @@ import pytest
 import tiktoken
 
 from ratewise.llm.byte_bpe import Encoder, decode, encode, serialize
-from ratewise.llm.lattice import SPLIT, read_ranks
+from ratewise.llm.byte_bpe import SPLIT
+from ratewise.llm.lattice import read_ranks
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR holds no rank file")

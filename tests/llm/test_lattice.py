@@ -24,9 +24,19 @@ def ways(text: bytes, chance: dict[bytes, float]) -> float:
     return sum(chance[text[:n]] * ways(text[n:], chance) for n in range(1, len(text) + 1) if text[:n] in chance)
 
 
+def cuts(text: bytes):
+    """Every way to cut ``text`` into pieces."""
+    if not text:
+        yield []
+    for n in range(1, len(text) + 1):
+        if text[:n] in PIECES:
+            yield from ([text[:n], *rest] for rest in cuts(text[n:]))
+
+
 def test_forward_recursion_sums_all_segmentations():
     chance = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)))
-    model = lattice.Lattice(PIECES, np.log(chance))
+    chance /= sum(c for p, c in zip(PIECES, chance) if p == p.lower())  # capitals never occur
+    model = lattice.Lattice(PIECES, chance)
     column = pa.array(["Abab é baba", "x abaabab"])
     words = hash_words(column, SPACED)
     got = model.log_probability(text_buffer(column)[0], words.starts, words.ends)
@@ -59,10 +69,18 @@ def test_scores_sum_whole_words_and_all_segmentations(spark, ranks):
     docs = spark.createDataFrame([(1, "ab ab abab"), (2, "ba ab"), (3, "AB baab")], "doc_id long, text string")
     found = {r.id: r.score for r in lattice.score_texts(docs, F.col("doc_id") < 3, ranks).collect()}
     seen, total, s = Counter(["ab"] * 3 + ["abab", "ba"]), 7, lattice.SMOOTHING
-    encoder = lattice.tiktoken.Encoding("test", pat_str=lattice.SPLIT, mergeable_ranks=lattice.read_ranks(ranks), special_tokens={})
-    used = Counter(i for w in seen for i in encoder.encode_ordinary(" " + w))
-    mass = sum(used.values()) + s * len(PIECES)
-    chance = {p: (used[i] + s) / mass for i, p in enumerate(PIECES)}
+    fit = [p for p in PIECES if p == p.lower()]
+    weight = {p: 1 / (i + 1) for i, p in enumerate(PIECES) if p in fit}
+    for _ in range(lattice.ROUNDS):
+        chance = {p: w / sum(weight.values()) for p, w in weight.items()}
+        weight = dict.fromkeys(fit, s)
+        for word in seen:
+            every = list(cuts(b" " + word.encode()))
+            likely = [math.prod(chance[p] for p in cut) for cut in every]
+            for cut, one in zip(every, likely):
+                for p in cut:
+                    weight[p] += one / sum(likely)
+    chance = {p: w / sum(weight.values()) for p, w in weight.items()}
     end, known = (2 + s) / (total + 2 * s), 5 / (5 + 3) * 5 / (total + 2 * s)
     word = lambda w: known * seen[w] / 5 + (1 - end - known) * ways(b" " + w.encode(), chance)
     for number, words in {1: ["ab", "ab", "abab"], 2: ["ba", "ab"], 3: ["ab", "baab"]}.items():
