@@ -1,11 +1,12 @@
 """Shards with equal row counts that keep linked documents together.
 
 Documents that share a tie (such as the hash of an equal text) are linked.
-They start on shards dealt by hash; in each round every linked document votes
-for the shard that holds most of its neighbors and moves there, as far as the
-shard has room.  No shard may take more than its share of all rows, so a group
-larger than a shard fills several.  Documents without links then fill what is
-left, and the counts of any two shards differ by one at most.
+They start with those of the same least tie, packed into shards group by group,
+the large groups first; in each round every linked document votes for the shard
+that holds most of its neighbors and moves there, as far as the shard has room.
+No shard may take more than its share of all rows, so a group larger than a
+shard fills several, and no more than it needs.  Documents without links then
+fill what is left, and the counts of any two shards differ by one at most.
 
 Only DataFrame functions are used.  Votes are counted per tie and shard, never
 per pair of documents.  Null ties link nothing, and repeated rows are separate
@@ -14,22 +15,65 @@ documents.  All columns stay; ``shard`` and ``slot`` are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.session import shared_dir
 
-#: Fineness with which a crowded shard's room is shared out among those who want in.
+#: Fineness with which a crowded shard's room is shared out among those who want in, and small groups are packed.
 TURNS = 1024
 
 
+def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows from the driver, small enough to broadcast."""
+    return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>"))))
+
+
+def _placed(rows: DataFrame, unit: list[str], order: list[str]) -> DataFrame:
+    """Add ``place``, each row's number in its unit from 0, in the given order; no task needs a whole unit's rows."""
+    keys = [*unit, *order, "part"]
+    rows = rows.withColumn("part", F.shiftright("row", 33))
+    before = Window.partitionBy(*unit).orderBy(*order, "part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*keys).count().select(*keys, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    number = F.col("offset") + F.row_number().over(Window.partitionBy(*keys).orderBy("row")) - 1
+    return rows.join(offsets, keys).withColumn("place", number).drop("offset", "part")
+
+
+def _pack(sizes: dict[int, int], room: list[int]) -> list[dict]:
+    """Which places of each unit go to which shard: the tightest that holds all of it, or else the emptiest ones in turn."""
+    free, plan = list(room), []
+    for unit, size in sorted(sizes.items(), key=lambda x: (-x[1], x[0])):
+        start = 0
+        while start < size:
+            fitting = [s for s, f in enumerate(free) if f >= size - start]
+            shard = min(fitting, key=free.__getitem__) if fitting else max(range(len(free)), key=free.__getitem__)
+            end = min(size, start + free[shard])
+            plan.append({"unit": unit, "start": start, "end": end, "shard": shard})
+            free[shard] -= end - start
+            start = end
+    return plan
+
+
+def _deal(links: DataFrame, room: list[int]) -> DataFrame:
+    """A first shard for every linked row: rows with the same least tie go together."""
+    rows = links.groupBy("row").agg(F.min("tie").alias("lead")).checkpoint()
+    # Large groups are packed singly, at most TURNS of them, and the others in TURNS bundles.
+    large = rows.groupBy("lead").count().where(F.col("count") * TURNS > sum(room)).select("lead", F.lit(True).alias("large"))
+    lot = F.xxhash64("lead")
+    rows = rows.join(F.broadcast(large), "lead", "left").select("row", "lead", F.when(F.col("large"), lot).otherwise(F.pmod(lot, F.lit(TURNS))).alias("unit")).checkpoint()
+    plan = _pack({r.unit: r["count"] for r in rows.groupBy("unit").count().collect()}, room)
+    plan = _table(links.sparkSession, plan, "unit long, start long, end long, shard int")
+    placed = _placed(rows, ["unit"], ["lead"]).join(plan, "unit")
+    return placed.where("place >= start and place < end").select("row", "shard").checkpoint()
+
+
 def _propagate(links: DataFrame, room: list[int], rounds: int) -> DataFrame:
     """The shard of every linked row; ``room`` is each shard's greatest number of rows."""
     shards = len(room)
-    state = links.select("row").distinct().withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
-    # The first deal is uneven by chance; what exceeds the room of a shard waits without one.
+    state = _deal(links, room)
     turn = lambda k: F.pmod(F.xxhash64("row", F.lit(k)), F.lit(TURNS))
-    state = _admit(state.withColumn("wish", F.col("shard")).withColumn("shard", F.lit(-1)), turn(0), room)[0]
     for k in range(1, rounds + 1):
         load = {r.shard: r["count"] for r in state.groupBy("shard").count().collect()}  # one row for each shard
         free = [room[s] - load.get(s, 0) for s in range(shards)]

@@ -41,3 +41,16 @@ def test_chains_and_odd_rows(spark):
     docs = spark.createDataFrame([(i, [i, i + 1]) for i in range(30)] + [(1, None), (1, None), (None, [None])], "id long, ties array<long>")
     check(assign_shards(docs, F.col("ties"), 3).collect(), 33, 3)
     assert assign_shards(docs.limit(0), F.col("ties")).count() == 0
+
+
+def test_large_group_takes_whole_shards_and_small_ones_stay_whole(spark):
+    # A third of the rows are equal, the others in groups of five or alone.
+    n = 30000
+    tie = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.floor(F.col("id") / 15)).cast("long")
+    rows = assign_shards(spark.range(n).select("id", tie.alias("tie")), F.array("tie")).collect()
+    check(rows, n)
+    homes = defaultdict(set)
+    for r in rows:
+        homes[r.tie].add(r.shard)
+    assert len(homes[-1]) == 3
+    assert all(len(s) == 1 for t, s in homes.items() if t not in (None, -1))
