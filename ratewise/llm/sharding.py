@@ -1,12 +1,13 @@
 """Shards with equal row counts that keep linked documents together.
 
 Documents that share a tie (such as the hash of an equal text) are linked.
-They start with those of the same least tie, packed into shards group by group,
-the large groups first; in each round every linked document votes for the shard
-that holds most of its neighbors and moves there, as far as the shard has room.
-No shard may take more than its share of all rows, so a group larger than a
-shard fills several, and no more than it needs.  Documents without links then
-fill what is left, and the counts of any two shards differ by one at most.
+They start with those of the same most common tie, packed into shards group by
+group, the large groups first.  Then every linked document votes for the shard
+that holds most of its neighbors and moves there, into free places or in
+exchange for others, until no move brings more linked documents together.  No
+shard may take more than its share of all rows, so a group larger than a shard
+fills several, and no more than it needs.  Documents without links then fill
+what is left, and the counts of any two shards differ by one at most.
 
 Only DataFrame functions are used.  Votes are counted per tie and shard, never
 per pair of documents.  Null ties link nothing, and repeated rows are separate
@@ -16,6 +17,7 @@ documents.  All columns stay; ``shard`` and ``slot`` are replaced.
 from __future__ import annotations
 
 import json
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,8 +59,8 @@ def _pack(sizes: dict[int, int], room: list[int]) -> list[dict]:
 
 
 def _deal(links: DataFrame, room: list[int]) -> DataFrame:
-    """A first shard for every linked row: rows with the same least tie go together."""
-    rows = links.groupBy("row").agg(F.min("tie").alias("lead")).checkpoint()
+    """A first shard for every linked row: rows with the same most common tie go together."""
+    rows = links.groupBy("row").agg(F.max(F.struct("size", "tie"))["tie"].alias("lead")).checkpoint()
     # Large groups are packed singly, at most TURNS of them, and the others in TURNS bundles.
     large = rows.groupBy("lead").count().where(F.col("count") * TURNS > sum(room)).select("lead", F.lit(True).alias("large"))
     lot = F.xxhash64("lead")
@@ -69,46 +71,83 @@ def _deal(links: DataFrame, room: list[int]) -> DataFrame:
     return placed.where("place >= start and place < end").select("row", "shard").checkpoint()
 
 
-def _propagate(links: DataFrame, room: list[int], rounds: int) -> DataFrame:
+def _way(left: dict[tuple[int, int], int], free: list[int], source: int, target: int) -> list[tuple[int, int]]:
+    """The wished steps from source to target and on to the nearest free place, or back to source; none if there is no way."""
+    came, queue = {target: source}, [target]
+    for at in queue:
+        if at == source or free[at]:
+            steps = [(came[at], at)]
+            while steps[-1][0] != source:
+                steps.append((came[steps[-1][0]], steps[-1][0]))
+            return steps
+        for (start, end), n in left.items():
+            if start == at and n and end not in came:
+                came[end] = at
+                queue.append(end)
+    return []
+
+
+def _exchange(wanted: dict[tuple[int, int], int], free: list[int]) -> dict[tuple[int, int], int]:
+    """How many rows may go from shard to shard: into free places, or in rings where each shard gives as many as it takes."""
+    left, free = dict(wanted), list(free)
+    for source, target in wanted:
+        while left[source, target] and (steps := _way(left, free, source, target)):
+            end = steps[0][1]
+            n = min([left[s] for s in steps] + [free[end]] * (end != source))
+            for s in steps:
+                left[s] -= n
+            if end != source:
+                free[end], free[source] = free[end] - n, free[source] + n
+    return {pair: n - left[pair] for pair, n in wanted.items() if n > left[pair]}
+
+
+def _tally(links: DataFrame, state: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of each tie in each shard, and how many pairs of linked rows are together."""
+    tally = links.join(state, "row").groupBy("tie", F.col("shard").alias("target")).count().checkpoint()
+    rows = F.col("count").cast("decimal(19,0)")
+    return tally, int(tally.agg(F.sum(rows * rows)).first()[0] or 0)
+
+
+def _wishes(links: DataFrame, state: DataFrame, tally: DataFrame, shut: set[int], k: int) -> DataFrame:
+    """The rows that have most neighbors in another shard that is not shut; rows of a tie have the same turn."""
+    votes = links.join(tally, "tie").groupBy("row", "target").agg(F.sum("count").alias("votes"), F.count("*").alias("ties"), F.min("tie").alias("tie"))
+    # Even votes are settled alike for all documents of a tie, or they would trade places for ever.
+    # At home a row meets itself in each of its ties, which counts only once.
+    home = F.col("target") == F.col("shard")
+    best = F.max(F.struct(F.when(home, F.col("votes") - F.col("ties") + 1).otherwise(F.col("votes")).alias("votes"), F.xxhash64("tie", "target").alias("lot"), "target", "tie"))
+    return votes.join(state, "row").where(home | ~F.col("target").isin(*shut)).groupBy("row", "shard").agg(best.alias("best")).select(
+        "row", "shard", F.col("best.target").alias("wish"), F.pmod(F.xxhash64("best.tie", F.lit(k)), F.lit(TURNS)).alias("turn")).where("wish != shard").checkpoint()
+
+
+def _propagate(links: DataFrame, room: list[int]) -> DataFrame:
     """The shard of every linked row; ``room`` is each shard's greatest number of rows."""
-    shards = len(room)
     state = _deal(links, room)
-    turn = lambda k: F.pmod(F.xxhash64("row", F.lit(k)), F.lit(TURNS))
-    for k in range(1, rounds + 1):
+    tally, together = _tally(links, state)
+    shut, share = set(), 1
+    for k in count():
+        wishes = _wishes(links, state, tally, shut, k)
+        wanted = {(r.shard, r.wish): r["count"] // share for r in wishes.groupBy("shard", "wish").count().orderBy("shard", "wish").collect()}
+        wanted = {pair: n for pair, n in wanted.items() if n}
+        if not wanted:
+            return state
         load = {r.shard: r["count"] for r in state.groupBy("shard").count().collect()}  # one row for each shard
-        free = [room[s] - load.get(s, 0) for s in range(shards)]
-        tally = links.join(state, "row").where("shard >= 0").groupBy("tie", "shard").count().withColumnRenamed("shard", "target").checkpoint()
-        votes = links.join(tally, "tie").groupBy("row", "target").agg(F.sum("count").alias("votes"), F.min("tie").alias("tie"))
-        open_to = F.array(*(F.lit(s) for s in range(shards) if free[s] > 0)) if any(f > 0 for f in free) else F.array(F.lit(-2))
-        # Even votes are settled alike for all documents of a tie, or they would trade places for ever.
-        best = votes.join(state, "row").where((F.col("target") == F.col("shard")) | F.array_contains(open_to, F.col("target"))).groupBy("row").agg(
-            F.max(F.struct("votes", F.xxhash64("tie", "target").alias("lot"), "target"))["target"].alias("wish"))
-        state, moved = _admit(state.join(best, "row", "left").withColumn("wish", F.coalesce("wish", "shard")), turn(k), free)
-        if not moved:
-            break
-    return state
-
-
-def _admit(wishes: DataFrame, turn: Column, free: list[int]) -> tuple[DataFrame, int]:
-    """Let rows move to the shard they wish for, in turns, until its room is used up."""
-    wishes = wishes.withColumn("turn", turn).checkpoint()
-    queue: dict[int, list[tuple[int, int]]] = {}
-    for r in wishes.where("wish != shard").groupBy("wish", "turn").count().collect():  # TURNS rows for each shard at most
-        queue.setdefault(r.wish, []).append((r.turn, r["count"]))
-    limits, moved = [], 0
-    for shard, room in enumerate(free):
-        limit = 0
-        for at, count in sorted(queue.get(shard, [])):
-            if count > room:
-                break
-            room, limit, moved = room - count, at + 1, moved + count
-        limits.append(limit)
-    last = F.array(*map(F.lit, limits))
-    accepted = (F.col("wish") >= 0) & (F.col("turn") < F.get(last, F.col("wish")))
-    return wishes.select("row", F.when(accepted, F.col("wish")).otherwise(F.col("shard")).alias("shard")), moved
-
-
-def assign_shards(docs: DataFrame, ties: Column, shards: int = 8, rounds: int = 6) -> DataFrame:
+        moves = _exchange(wanted, [room[s] - load.get(s, 0) for s in range(len(room))])
+        if not moves:
+            # These shards are full and nobody leaves them; the others may still gather what is left of a group.
+            shut |= {wish for _, wish in wanted}
+            continue
+        quota = _table(links.sparkSession, [{"shard": s, "wish": w, "quota": n} for (s, w), n in moves.items()], "shard int, wish int, quota long")
+        moved = _placed(wishes, ["shard", "wish"], ["turn"]).join(quota, ["shard", "wish"]).where("place < quota").select("row", "wish")
+        after = state.join(moved, "row", "left").select("row", F.coalesce("wish", "shard").alias("shard")).checkpoint()
+        after_tally, after_together = _tally(links, after)
+        if after_together > together:
+            state, tally, together, shut = after, after_tally, after_together, set()
+        else:
+            # Neighbors that move at once can miss each other; fewer at a time do not.
+            share *= 2
+
+
+def assign_shards(docs: DataFrame, ties: Column, shards: int = 8) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, each row's place in its shard, without gaps.
 
     ``ties`` is an array of longs: rows with a common element are linked.
@@ -118,11 +157,11 @@ def assign_shards(docs: DataFrame, ties: Column, shards: int = 8, rounds: int =
     rows = docs.drop("shard", "slot").withColumn("_ties", ties).checkpoint()
     rows = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.shiftright("row", 33))
     links = rows.select("row", F.explode(F.array_distinct("_ties")).alias("tie")).where("tie is not null")
-    shared = links.groupBy("tie").count().where("count > 1").select("tie").checkpoint()
+    shared = links.groupBy("tie").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
     links = links.join(shared, "tie").checkpoint()
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    placed = rows.join(_propagate(links, room, rounds), "row", "left").withColumn("shard", F.coalesce("shard", F.lit(-1))).checkpoint()
+    placed = rows.join(_propagate(links, room), "row", "left").withColumn("shard", F.coalesce("shard", F.lit(-1))).checkpoint()
     counts = placed.groupBy("part", "shard").count()
     load = {r.shard: r["count"] for r in counts.groupBy("shard").agg(F.sum("count").alias("count")).collect()}
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

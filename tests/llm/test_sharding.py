@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from ratewise.llm.sharding import assign_shards
+from ratewise.llm.sharding import _exchange, assign_shards
 
 
 def check(rows, total, shards=8):
@@ -54,3 +54,21 @@ def test_large_group_takes_whole_shards_and_small_ones_stay_whole(spark):
         homes[r.tie].add(r.shard)
     assert len(homes[-1]) == 3
     assert all(len(s) == 1 for t, s in homes.items() if t not in (None, -1))
+
+
+def test_full_shards_exchange_rows(spark):
+    # All rows are linked, in groups of eight, and only by ties between two rows each.
+    group, member = F.floor(F.col("id") / 8), F.col("id") % 8
+    ties = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda o: F.when(o != member, F.xxhash64(group, F.least(o, member), F.greatest(o, member))))
+    rows = assign_shards(spark.range(4000).withColumn("ties", ties), F.col("ties")).collect()
+    check(rows, 4000)
+    homes = defaultdict(Counter)
+    for r in rows:
+        homes[r.id // 8][r.shard] += 1
+    assert sum(max(h.values()) for h in homes.values()) >= 0.95 * len(rows)
+
+
+def test_exchange_keeps_within_room():
+    assert _exchange({(0, 1): 5, (1, 2): 3, (2, 0): 4}, [0, 0, 0]) == {(0, 1): 3, (1, 2): 3, (2, 0): 3}
+    assert _exchange({(0, 1): 5, (1, 2): 3}, [0, 0, 2]) == {(0, 1): 2, (1, 2): 2}
+    assert _exchange({(0, 1): 5}, [9, 0]) == {}
