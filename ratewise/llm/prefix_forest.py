@@ -4,7 +4,7 @@ Every vector gets one long string of bits in each tree: on which side of the
 tree's random planes it lies.  A tree is the sorted array of these strings.  A
 query descends each tree to its longest common prefixes, then all trees ascend
 together, one bit at a time, until the vectors under the query's prefixes make
-up ``BREADTH`` of the block; these are compared exactly.  A longer coordinate
+up ``BREADTH`` of the block, and are as many as wanted; these are compared exactly.  A longer coordinate
 evens out the lengths of vectors, so that a near prefix means a large product.
 
 Vectors are dealt into blocks of bounded size, each with its own forest, and
@@ -49,13 +49,13 @@ class Forest:
         weights = 1 << np.arange(BITS - 1, -1, -1)
         return np.stack([(vectors @ planes > 0) @ weights for planes in self.planes])
 
-    def candidates(self, queries: np.ndarray):
-        """For each query, the rows below its prefixes at the deepest common level that holds enough."""
+    def candidates(self, queries: np.ndarray, least: int):
+        """For each query, the rows below its prefixes at the deepest common level that holds enough, ``least`` or all of them."""
         strings = self.strings(np.column_stack([queries, np.zeros(len(queries))]))
         free = np.arange(BITS + 1)  # bits left open, from the whole string to none of it
         low = np.stack([np.searchsorted(s, q[:, None] >> free << free) for s, q in zip(self.sorted, strings)])
         high = np.stack([np.searchsorted(s, (q[:, None] >> free) + 1 << free) for s, q in zip(self.sorted, strings)])
-        enough = BREADTH * self.size
+        enough = max(BREADTH * self.size, min(self.size, least))
         # A level cannot hold enough before its ranges, counted with overlaps, do.
         level = ((high - low).sum(axis=0) >= enough).argmax(axis=1)
         for k in range(len(queries)):
@@ -74,7 +74,7 @@ def _search(count: int, longest: float):
         if not len(ids) or not len(wanted):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         vectors, asked, found = _matrix(block), _matrix(queries), []
-        for k, rows in enumerate(Forest(vectors, longest).candidates(asked)):
+        for k, rows in enumerate(Forest(vectors, longest).candidates(asked, count + 1)):  # the query may be among them
             rows = rows[ids[rows] != wanted[k]]
             scores = vectors[rows] @ asked[k]
             if len(rows) > count:

@@ -36,3 +36,11 @@ def test_odd_vectors_take_no_part(spark):
     found = [tuple(r) for r in prefix_forest.nearest(table, asked).orderBy("query_id", "rank").collect()]
     assert found == [(0, 1, 20, 2.0), (0, 2, 1, 1.0), (20, 1, 0, 2.0), (20, 2, 1, 2.0)]
     assert prefix_forest.nearest(table.limit(0), asked).count() == 0
+
+
+def test_small_tables_give_all_wanted(spark):
+    data = np.random.default_rng(5).normal(size=(30, 16))
+    for size in (10, 30):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data[:size])], "vec_id long, embedding array<double>")
+        found = prefix_forest.nearest(rows, F.lit(True)).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [min(20, size - 1)] * size
