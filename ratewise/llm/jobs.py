@@ -6,12 +6,17 @@ compact row for every input row.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import byte_bpe, decontamination, lattice, near_duplicates, piece_counts, prefix_forest, secrets, sharding, toxicity
+from ratewise.llm import (
+    byte_bpe, decontamination, fill_middle, languages, lattice, near_duplicates, piece_counts,
+    prefix_forest, secrets, sharding, toxicity, vector_codes,
+)
+from ratewise.session import shared_dir
 
 
 def _remainder(id_col: str, parts: int):
@@ -93,3 +98,32 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return prefix_forest.nearest(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, by a model of two thirds of the labeled documents."""
+    held_out = _remainder("doc_id", 3) == 1
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.fit(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), languages.language("text", model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", fill_middle.rearranged("text", "doc_id").alias("r"))
+    return docs.select(
+        "doc_id", "r.n", "r.form", "r.prefix_chars", "r.middle_chars", F.sha2("r.output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored("r.output", "r.form"), 256).alias("restored_sha256"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's code and error, with the errors summed over its label and a digest of the codebooks."""
+    shared_dir(spark)
+    vectors = _read(spark, tables_dir, "embeddings")
+    book = vector_codes.fit(vectors)
+    coded = vectors.select("vec_id", "label", vector_codes.encode("embedding", book).alias("e")).where("e is not null").select(
+        "vec_id", "label", F.lower(F.hex("e.code")).alias("code"), "e.error").checkpoint()
+    totals = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(book.listed().encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("same"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
