@@ -191,8 +191,8 @@ def item_mean_error(train: DataFrame, test: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- new users
 
 
-def validate_answers(answers: DataFrame) -> DataFrame:
-    """Classify new users' raw answers to 'rate this item'.
+def validate_answers(answers: DataFrame, *also: str) -> DataFrame:
+    """Classify new users' raw answers to 'rate this item'; the columns ``also`` stay.
 
     After trimming ASCII white space, '1'..'5' is accepted with that rating,
     '0' is skipped as not seen, and everything else (NULL included) is
@@ -206,7 +206,7 @@ def validate_answers(answers: DataFrame) -> DataFrame:
     )
     return answers.select(
         "answer_id", "user_id", "item_id", status.alias("status"),
-        F.when(status == "accepted", t.try_cast("double")).alias("rating"),
+        F.when(status == "accepted", t.try_cast("double")).alias("rating"), *also,
     )
 
 

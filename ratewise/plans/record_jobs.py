@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import double_or_zero
-from ratewise.plans.common import report, run_folder, write_table
+from ratewise.plans.common import report, run_folder
+from ratewise.session import shared_dir
+from ratewise.sources.current_table import CurrentTable
 from ratewise.sources.lines import parse_loan_lines
 from ratewise.sources.text_files import BIKE_CATEGORY_COLUMNS, BIKE_NUMERIC_COLUMNS
 from ratewise.tables import read_table
@@ -47,14 +49,14 @@ def merge_loan_records(records: DataFrame) -> DataFrame:
 
 def loan_record_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge successive loan records into one current record per
-    application; registers the raw records as a view and writes the merged
-    table, replacing any previous one."""
-    folder = run_folder(spark, "loan_record_merge", out_dir)
+    application; registers the raw records as a view and makes the result
+    the whole of the table ``loan_records`` in ``out_dir``, or in the shared
+    folder."""
     raw = parse_loan_lines(read_table(spark, tables_dir, "loan_lines"))
     raw.createOrReplaceTempView(RAW_LOAN_VIEW)
     merged = merge_loan_records(spark.table(RAW_LOAN_VIEW))
-    write_table(merged, f"{folder}/merged")
-    return spark.read.parquet(f"{folder}/merged")
+    table = CurrentTable(spark, f"{out_dir or shared_dir(spark)}/loan_records", ["loanappid"], ["update_time"], buckets=16)
+    return table.replace(merged)
 
 
 def basic_attributes(basic) -> F.Column:
