@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent.  Stricter than a cast, which would also
-# take "NaN", "Infinity" or a trailing type letter.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# take "NaN", "Infinity" or a trailing type letter.  \z is the very end; $ would
+# also match before a last line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 RATING_MIN = 0.5
 RATING_MAX = 5.0
@@ -45,7 +46,7 @@ def double_or_zero(c) -> Column:
 
 def trim_ws(c) -> Column:
     """Trim ASCII white space (space, tab, carriage return, newline) at both ends."""
-    return F.regexp_replace(col_of(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(col_of(c), r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
 def split_ws(c) -> Column:

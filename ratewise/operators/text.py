@@ -8,13 +8,22 @@ frequent words are reduced map-side before any shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from ratewise.operators.indexing import consecutive_index
+from ratewise.session import job_dir, shared_dir
 
 WS = r"\s+"
 HASH_BUCKETS = 1 << 20
+#: Most terms that are broadcast in a join on terms.
+COMMON_TERMS = 1 << 12
 
 
 def terms(body: str | Column = "body") -> Column:
@@ -40,23 +49,65 @@ def term_frequencies(docs: DataFrame, key: str = "review_id", body: str = "body"
     return exploded.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def term_documents(counts: DataFrame) -> DataFrame:
+    """``(term, _df)``: how many rows of ``counts``, one per document and term, hold each term."""
+    shared_dir(counts.sparkSession)
+    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df")).checkpoint()
+
+
+def join_terms(counts: DataFrame, terms: DataFrame, frequency: DataFrame) -> DataFrame:
+    """``counts`` joined with one row per term of ``terms``.
+
+    A word found in every document would send all documents to one task.
+    Terms that hold more than one of ``COMMON_TERMS`` rows of ``counts``
+    (``frequency`` tells) are at most ``COMMON_TERMS``, so they are
+    broadcast, and only the other terms are joined by a shuffle.
+    """
+    total = frequency.agg(F.sum("_df")).first()[0] or 0
+    common = F.broadcast(frequency.where(F.col("_df") * COMMON_TERMS > total).select("term"))
+    of_common = F.broadcast(terms.join(common, "term", "left_semi"))
+    return counts.join(of_common, "term").unionByName(counts.join(common, "term", "left_anti").join(terms, "term"))
+
+
 def tf_idf(docs: DataFrame, key: str = "review_id", body: str = "body", min_df: int = 0) -> DataFrame:
     """Term counts weighted by ``ln((N + 1) / (df + 1))``; terms in fewer
     than ``min_df`` documents keep their rows with weight 0.
 
-    ``docs`` must hold one row per document.  Document frequencies are one
-    aggregate over the (document, term) rows, joined back on term.
+    ``docs`` must hold one row per document.
     """
-    n_docs = docs.count()
+    n_docs = docs.select(key).distinct().count()
     tf = term_frequencies(docs, key, body)
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    df = term_documents(tf)
     idf = F.log((F.lit(float(n_docs + 1))) / (F.col("_df") + 1))
     if min_df > 0:
         idf = F.when(F.col("_df") >= min_df, idf).otherwise(F.lit(0.0))
-    out = tf.join(df, "term").withColumn("idf", idf)
+    out = join_terms(tf, df.select("term", idf.alias("idf")), df)
     return out.select(key, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
+def two_class_evidence(docs: DataFrame, unlabeled: DataFrame, key: str = "review_id", body: str = "body", smoothing: float = 1.0) -> DataFrame:
+    """Multinomial naive Bayes over an open vocabulary: ``(key, prediction, probability)`` of label 1.
+
+    ``docs`` has a ``label`` of 0 or 1.  The model is a table with one row per
+    term, the log likelihood ratio of the two labels, joined with the terms of
+    the ``unlabeled`` documents; terms without a row are ignored.  A label that
+    no document has is never predicted; without any document there are no rows.
+    """
+    size = {r.label: r.n for r in docs.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(size) < 2:
+        only = max(size, default=None)
+        return unlabeled.where(F.lit(only is not None)).select(key, F.lit(only).cast("int").alias("prediction"), F.lit(only).cast("double").alias("probability"))
+    terms_of = docs.select("label", F.explode(terms(body)).alias("term"))
+    times = terms_of.groupBy("term").agg(*(F.count_if(F.col("label") == c).alias(f"s{c}") for c in (0, 1)))
+    s0, s1, distinct = times.agg(F.sum("s0"), F.sum("s1"), F.count(F.lit(1))).first()
+    share = lambda own, total: F.log((F.col(own) + smoothing) / ((total or 0) + smoothing * distinct))
+    ratio = times.select("term", (share("s1", s1) - share("s0", s0)).alias("ratio")) if distinct else times.select("term", F.lit(0.0).alias("ratio"))
+    counts = term_frequencies(unlabeled, key, body)
+    found = join_terms(counts, ratio, term_documents(counts)).groupBy(key).agg(F.sum(F.col("tf") * F.col("ratio")).alias("_sum"))
+    lead = F.coalesce("_sum", F.lit(0.0)) + math.log((size[1] + smoothing) / (size[0] + smoothing))
+    return unlabeled.select(key).join(found, key, "left").select(key, (lead > 0).cast("int").alias("prediction"), (1 / (1 + F.exp(-lead))).alias("probability"))
+
+
 def java_string_hash(c: Column) -> Column:
     """The 32-bit string hash ``sum c_i * 31^(n-1-i)`` over UTF-16 code
     units, as an unsigned value in [0, 2^32).
@@ -96,19 +147,29 @@ def lda_topics(docs: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 0,
     """Fit ``k`` topics by expectation maximization on term-count vectors.
 
     Returns ``(term, topic, weight, probability)`` (weight unnormalized,
-    probability normalized within the topic) and the vocabulary size.
+    probability normalized within the topic) and the vocabulary size.  Neither
+    the vocabulary nor the topics pass through the driver: terms are numbered
+    by a distributed sort, and the weights are read from the saved model.
     """
     spark = docs.sparkSession
-    tokens = docs.select(key, terms(body).alias("tokens")).where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=2**31 - 1).fit(tokens)
-    corpus = cv.transform(tokens).select(F.col(key).alias("id"), "features")
-    model = LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="features").fit(corpus)
-    topics = model.topicsMatrix().toArray()
-    vocab = cv.vocabulary
-    totals = topics.sum(axis=0)
-    rows = [
-        (vocab[i], int(t), float(topics[i, t]), float(topics[i, t] / totals[t]) if totals[t] else 0.0)
-        for i in range(len(vocab)) for t in range(k)
-    ]
-    out = spark.createDataFrame(rows, "term string, topic int, weight double, probability double")
-    return out, len(vocab)
+    folder = job_dir(spark, "topics")
+    counts = term_frequencies(docs, key, body)
+    vocabulary = consecutive_index(counts.select("term").distinct(), "term", "index")
+    size = vocabulary.count()
+    if not size:
+        return spark.createDataFrame([], "term string, topic int, weight double, probability double"), 0
+    numbered = join_terms(counts, vocabulary.select("term", F.col("index").cast("int").alias("index")), term_documents(counts))
+    own = F.sort_array(F.collect_list(F.struct("index", F.col("tf").cast("double").alias("tf"))))
+    vectors = numbered.groupBy(key).agg(own.alias("own")).select(F.struct(
+        F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"), F.col("own.index").alias("indices"), F.col("own.tf").alias("values")).alias("features"))
+    # Stored as the fields of a sparse vector and read back as one.
+    vectors.write.parquet(f"{folder}/corpus")
+    corpus = spark.read.schema(StructType([StructField("features", VectorUDT())])).parquet(f"{folder}/corpus")
+    LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="features").fit(corpus).save(f"{folder}/model")
+    # The saved topic graph has a negative id, -1 - index, for every term.
+    weights = spark.read.parquet(f"{folder}/model/oldModel/data/topicCounts").where("id < 0").select(
+        (-1 - F.col("id")).alias("index"), F.posexplode(vector_to_array("topicWeights")).alias("topic", "weight"))
+    totals = {r.topic: r.total for r in weights.groupBy("topic").agg(F.sum("weight").alias("total")).collect()}
+    total = F.element_at(F.create_map(*(F.lit(x) for pair in totals.items() for x in pair)), F.col("topic"))
+    probability = F.when(total > 0, F.col("weight") / total).otherwise(0.0)
+    return weights.join(vocabulary, "index").select("term", F.col("topic").cast("int").alias("topic"), "weight", probability.alias("probability")), size

@@ -188,3 +188,10 @@ def rating_matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = lambda col: F.coalesce(F.max(col), F.lit(0)).cast("long")
     return valid.groupBy("user_id", "item_id").agg(F.lit(1)).agg(
         size("user_id").alias("n_rows"), size("item_id").alias("n_cols"), F.count("*").alias("n_cells"))
+
+
+def similar_items_per_item(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` items most like each rated item, with their titles."""
+    alike = S.similar_items(_checkpointed_current(spark, tables_dir, ["user_id", "item_id", "rating"]), k)
+    titles = read_table(spark, tables_dir, "catalog").select(F.col("item_id").alias("similar_item_id"), "title")
+    return alike.join(titles, "similar_item_id", "left").select("item_id", "rank", "similar_item_id", "title", "similarity")

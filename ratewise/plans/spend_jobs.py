@@ -3,6 +3,8 @@ principal components and SVD."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from ratewise.operators import clustering as K
 from ratewise.operators import decomposition as D
 from ratewise.plans.common import report, run_folder, write_table
 from ratewise.plans.lines_jobs import spend_points
-from ratewise.sources.lines import SPEND_WIDTH
+from ratewise.sources.lines import SPEND_WIDTH, parse_vectors
 from ratewise.sources.text_files import write_cluster_tsv
 
 
@@ -119,3 +121,24 @@ def kmeans_spend_cost_by_k(spark: SparkSession, tables_dir: str, ks=tuple(range(
                               .agg(F.sum("sq_dist")).first()[0])))
     pts.unpersist()
     return spark.createDataFrame(sorted(rows), "k int, cost double")
+
+
+def cluster_number_files(spark: SparkSession, files: dict[str, str], training: str, k: int = 2, max_iter: int = 20, seed: int = 1) -> DataFrame:
+    """Fit ``k`` clusters to the points of one text file, and assign the points of all.
+
+    ``files`` maps names to paths; a line holds numbers separated by spaces or
+    tabs, and other lines are left out.  Returns file, features, cluster_id,
+    center and distance.  With fewer than two distinct training points there is
+    one cluster, and with none there are no rows.  Reports the number of
+    training points and their total squared distance.
+    """
+    points = reduce(DataFrame.unionAll, (
+        parse_vectors(spark.read.text(path), "value").where("status = 'ok'").select(F.lit(name).alias("file"), "features") for name, path in files.items()))
+    own = points.where(F.col("file") == training).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = own.select("features").distinct().limit(2).count()
+    centers = K.model_centers(K.fit_kmeans(own, k if distinct > 1 else 1, max_iter, seed)) if distinct else [[0.0]]
+    cost, count = K.assign(own, centers).agg(F.sum("sq_dist"), F.count(F.lit(1))).first()
+    report(spark, run_folder(spark, "cluster_number_files"), "cluster_number_files", training_points=count, cost=cost)
+    own.unpersist()
+    return K.assign(points.where(F.lit(distinct > 0)), centers).select(
+        "file", "features", "cluster_id", F.get(K.centers_literal(centers), F.col("cluster_id")).alias("center"), F.sqrt("sq_dist").alias("distance"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratewise.operators import ratings as R
 from ratewise.operators import text as X
 from ratewise.plans.common import report, run_folder
+from ratewise.session import shared_dir
 from ratewise.tables import read_table
 
 
@@ -59,3 +61,14 @@ def review_top_terms_per_item(spark: SparkSession, tables_dir: str, k: int = 5)
     top = per_item.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     catalog = read_table(spark, tables_dir, "catalog").select("item_id", "title")
     return top.join(catalog, "item_id").select("item_id", "title", "rank", "term", "weight")
+
+
+def review_like_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the authors of reviews without a rating liked the item, learned from the words of reviews whose author rated it.
+
+    A current rating above 2.5 counts as liking."""
+    shared_dir(spark)
+    reviews = X.distinct_documents(read_table(spark, tables_dir, "reviews").select("review_id", "user_id", "item_id", "body"))
+    liked = R.current_ratings(read_table(spark, tables_dir, "ratings")).select("user_id", "item_id", (F.col("rating") > 2.5).cast("int").alias("label"))
+    joined = reviews.join(liked, ["user_id", "item_id"], "left").select("review_id", "body", "label").checkpoint()
+    return X.two_class_evidence(joined.where("label is not null"), joined.where("label is null"))

@@ -156,7 +156,9 @@ def parse_labeled_points(lines: DataFrame, line_col: str = "line", width: int =
 
 # --------------------------------------------------------------- LIBSVM
 
-_LIBSVM_PAIR = r"^[0-9]+:[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_LIBSVM_PAIR = r"^[0-9]+:[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+#: Indices are kept as 32-bit numbers.
+_LAST_INDEX = 2**31 - 1
 
 
 def parse_libsvm_tokens(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -164,7 +166,7 @@ def parse_libsvm_tokens(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Adds ``status``, ``label``, ``indices`` (0-based) and ``values``.  A line
     is ok when the first token is a number and the rest are ``i:v`` with
-    integer ``i >= 1`` strictly ascending.
+    integer ``i`` from 1 to ``_LAST_INDEX`` strictly ascending.
     """
     t = trim_ws(F.col(line_col))
     toks = split_ws(t)
@@ -179,7 +181,7 @@ def parse_libsvm_tokens(lines: DataFrame, line_col: str = "line") -> DataFrame:
     df = lines.withColumn("_t", t).withColumn("_toks", toks)
     first = F.try_element_at(F.col("_toks"), F.lit(1))
     ok = (F.size("_toks") >= 1) & is_number(first) & pairs_ok
-    ok = ok & F.when(pairs_ok, ascending & F.forall(idx, lambda i: i.isNotNull() & (i >= 1)))
+    ok = ok & F.when(pairs_ok, ascending & F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= _LAST_INDEX)))
     df = df.withColumn("status", _status(F.col("_t") == "", F.coalesce(ok, F.lit(False))))
     is_ok = F.col("status") == "ok"
     return df.select(
@@ -237,7 +239,7 @@ def parse_knn_rows(lines: DataFrame, line_col: str = "line", source_col: str = "
     h, w, lab = (F.try_element_at(F.col("_toks"), F.lit(i)) for i in (2, 3, 4))
     want = F.when(is_train, F.lit(4)).otherwise(F.lit(3))
     ok = (F.size("_toks") == want) & is_number(h) & is_number(w)
-    ok = ok & (~is_train | is_integer(F.when(F.size("_toks") == 4, lab)))
+    ok = ok & (~is_train | (is_integer(lab) & lab.try_cast("int").isNotNull()))
     df = df.withColumn("status", _status(F.col("_t") == "", F.coalesce(ok, F.lit(False))))
     is_ok = F.col("status") == "ok"
     return df.select(

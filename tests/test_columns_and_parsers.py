@@ -102,3 +102,14 @@ def test_vectors_and_prediction_join(spark):
     assert joined.count() == 2
     err = regression_error(joined).first()
     assert err["n_scored"] == 2 and abs(err["mse"] - 1.0) < 1e-12
+
+
+def test_numbers_that_only_look_right_are_bad(spark):
+    # Made-up lines: a line separator after the last number, and numbers that do not fit their column.
+    status = lambda frame: [r["status"] for r in frame.orderBy("line_id").collect()]
+    assert status(L.parse_spend_lines(_lines(spark, ["1,2,3,4,5,6,7,8\u2028", "1,2,3,4,5,6,7,8"]))) == ["bad", "ok"]
+    assert status(L.parse_labeled_text(_lines(spark, ["1,1 2 3 4\u2028", "1\u2028,1 2 3 4"]))) == ["bad"] * 2
+    assert status(L.parse_labeled_points(_lines(spark, ["(1.0,[1,2,3,4,5,6\u2028])", "(1.0\u2028,[1,2,3,4,5,6])"]))) == ["bad"] * 2
+    assert status(L.parse_libsvm(_lines(spark, ["1 1:2", "1 3000000000:1", "1 99999999999999999999:1"]))) == ["ok", "bad", "bad"]
+    people = spark.createDataFrame([(1, "knn_train", "P1 170 65 99999999999"), (2, "knn_train", "P1 170 65 1\u2028")], "line_id long, source string, line string")
+    assert status(L.parse_knn_rows(people)) == ["bad"] * 2
