@@ -163,9 +163,10 @@ def find_passages(index: DataFrame, items: DataFrame, id_col: str = "item_id", t
     for k in range(slices):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(slices)) == k).collect()
         phrases = Phrases([r.id for r in rows], [r.text for r in rows], width)
-        passes.append(index.mapInArrow(_search(phrases, slop), FOUND))
-    if slices == 1:
-        return passes[0]
+        found = index.mapInArrow(_search(phrases, slop), FOUND)
+        if slices == 1:
+            return found
+        passes.append(found.checkpoint())  # so that the driver holds one slice at a time
     return reduce(DataFrame.unionAll, passes).groupBy("segment", "row").agg(
         F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
 

@@ -2,13 +2,12 @@
 
 The pieces of an existing byte-level vocabulary are the arcs of a lattice over
 each word (with the space before it); a forward recursion in log space adds up
-all ways to cut the word into pieces.  Words of the training texts are arcs of
-their own, as likely as they are frequent there; the chance of meeting a new
-word is left to the pieces.  Their probabilities start from the vocabulary's
-order, most common first, and are fitted to the distinct training words by
+all ways to cut the word into pieces.  The pieces' probabilities start from the
+vocabulary's order, most common first, and are fitted to the training words by
 expectation maximization: each round counts how often every piece is used over
-all cuts of every word, weighted by their likelihood.  A text's probability is the product over its words and one
-end, so it also sums over all cuts of the whole text.
+all cuts of every word, weighted by their likelihood and by how often the word
+occurs.  A text's probability is the product over its words and one end, so it
+also sums over all cuts of the whole text.
 
 Word counts are kept as well, for a smoothed word-by-word base score.  They
 reach the tasks as one dictionary for each block of texts, holding only that
@@ -78,7 +77,7 @@ class Lattice:
         """Give the pieces, in the order of ``hashes``, new probabilities."""
         self.logs = np.append(np.log(weights / weights.sum()), -np.inf)
 
-    def _group(self, data: np.ndarray, starts: np.ndarray, length: int, uses: np.ndarray | None = None) -> np.ndarray:
+    def _group(self, data: np.ndarray, starts: np.ndarray, length: int, uses: np.ndarray | None, times: np.ndarray | None) -> np.ndarray:
         letters = np.full((len(starts), length + 1), 0x20, dtype=np.uint8)
         letters[:, 1:] = _LOWER[data[starts[:, None] + np.arange(length)]]
         sums = np.zeros((len(starts), length + 2), dtype=np.uint64)
@@ -101,7 +100,7 @@ class Lattice:
                 steps.append((end, low, at, shares / whole[:, None]))
         # Backwards, each place hands the chance that a cut passes it on to the arcs that lead there.
         passed = np.zeros_like(total)
-        passed[:, -1] = 1
+        passed[:, -1] = 1 if times is None else times
         for end, low, at, shares in reversed(steps):
             chance = shares * passed[:, end, None]
             passed[:, low:end] += chance
@@ -109,16 +108,17 @@ class Lattice:
             uses += np.bincount(at[found], chance[found], len(uses))
         return total[:, -1]
 
-    def log_probability(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, uses: np.ndarray | None = None) -> np.ndarray:
+    def log_probability(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, uses: np.ndarray | None = None, times: np.ndarray | None = None) -> np.ndarray:
         """Natural log of the probability of each word, lower-cased and with a space before it.
 
-        ``uses``, if given, is increased by the expected uses of every piece.
+        ``uses``, if given, is increased by the expected uses of every piece,
+        where each word counts ``times``.
         """
         found, lengths = np.empty(len(starts)), ends - starts
         for length in np.unique(lengths):
             same = np.flatnonzero(lengths == length)
             for part in np.array_split(same, -(-len(same) * (int(length) + 1) // (1 << 17))):
-                found[part] = self._group(data, starts[part], int(length), uses)
+                found[part] = self._group(data, starts[part], int(length), uses, None if times is None else times[part])
         return found
 
 
@@ -136,7 +136,7 @@ def _count(key, table):
 
 
 def _uses(lattice: Lattice):
-    """How often each piece is expected to be used in all distinct words."""
+    """How often each piece is expected to be used in all words."""
     def expected(batches):
         uses = np.zeros(len(lattice.hashes))
         for batch in by_bytes(batches, 0):
@@ -144,7 +144,7 @@ def _uses(lattice: Lattice):
             each = -(-np.diff(bounds) // STRETCH)
             within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
             starts = np.repeat(bounds[:-1], each) + within * STRETCH
-            lattice.log_probability(data, starts, np.minimum(starts + STRETCH, np.repeat(bounds[1:], each)), uses)
+            lattice.log_probability(data, starts, np.minimum(starts + STRETCH, np.repeat(bounds[1:], each)), uses, np.repeat(batch.column(1).to_numpy(), each))
         used = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], names=["piece", "n"])
     return expected
@@ -164,18 +164,13 @@ def _weigh(lattice: Lattice):
 
 def _score(total: int, distinct: int, ends: int):
     floor = total + SMOOTHING * (distinct + 1)
-    # Every distinct word was new once: that share of all words is left to the pieces.
-    everything, words_seen, kinds = total + 2 * SMOOTHING, total - ends, distinct - (ends > 0)
-    whole = words_seen / max(words_seen + kinds, 1) / everything
-    end_chance = (ends + SMOOTHING) / everything
-    spelled = 1 - end_chance - whole * words_seen
+    end_chance = (ends + SMOOTHING) / (total + 2 * SMOOTHING)
 
     def score(texts, dictionary):
         keys = dictionary.column("word").to_numpy().view(np.uint64)
         order = np.argsort(keys)
         keys, times = keys[order], dictionary.column("n").to_numpy()[order]
-        with np.errstate(divide="ignore"):
-            logs = np.logaddexp(dictionary.column("log").to_numpy()[order] + np.log(spelled), np.log(times * whole)) / np.log(10)
+        logs = (dictionary.column("log").to_numpy()[order] + np.log(1 - end_chance)) / np.log(10)
         base = np.log10((times + SMOOTHING) / floor)
         end = int(np.searchsorted(keys, np.uint64(END)))
         words = hash_words(texts.column(1).combine_chunks(), SPACED)
@@ -208,7 +203,7 @@ def score_texts(docs: DataFrame, learned: Column, ranks_path: str, id_col: str =
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = (known.where(F.col("word") == END).select("n").first() or [0])[0]
     lattice = Lattice(sorted(ranks, key=ranks.get), 1 / np.arange(1.0, len(ranks) + 1))
-    spelled = known.where("letters is not null").select("letters")
+    spelled = known.where("letters is not null").select("letters", "n")
     for _ in range(ROUNDS):
         uses = np.full(len(lattice.hashes), SMOOTHING)
         expected = spelled.mapInArrow(_uses(lattice), "piece long, n double").groupBy("piece").agg(F.sum("n"))

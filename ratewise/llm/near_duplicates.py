@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected
-from ratewise.llm.words import SPACED, by_bytes, hash_shingles, hash_words
+from ratewise.llm.words import SPACED, by_bytes, hash_shingles, hash_words, mix
 from ratewise.session import shared_dir
 
 SHINGLE_WORDS = 5
@@ -68,7 +68,8 @@ def _sketch(batches):
         tables = sum(high[k::PER_COLLECTION] * _FACTORS[k] for k in range(PER_COLLECTION))
         tables = (tables + np.arange(COLLECTIONS, dtype=np.uint64)[:, None]) * _FACTORS[-1]
         flat = pa.array(np.ascontiguousarray(tables.T).view(np.int64).ravel())
-        marks = np.ascontiguousarray((least >> np.uint64(56)).astype(np.uint8).T)
+        # The least hashes of large sets are all close to 0, so their first byte alone would tell nothing.
+        marks = np.ascontiguousarray((mix(least) >> np.uint64(56)).astype(np.uint8).T)
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums),
             pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * COLLECTIONS, pa.int32()), flat),

@@ -15,7 +15,7 @@ the id and the text are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.session import shared_dir
@@ -32,55 +32,49 @@ KINDS = [
 ]
 #: Shortest assigned value that counts.
 ASSIGNED = 6
+#: Characters in a block of a text that is redacted.
+BLOCK = 1024
 
 
-def _located(text: Column, matches: Column, pattern: str) -> Column:
-    """Start and end of every match, from the lengths of the matches and of the text between them."""
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans"))
-    lengths = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(matches, F.length).alias("match"))
-
-    def step(done, x):
-        end = done["at"] + x["gap"] + F.coalesce(x["match"], F.lit(0))
-        span = F.struct((done["at"] + x["gap"]).alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    return F.when(F.size(matches) > 0, F.slice(F.aggregate(lengths, start, step)["spans"], F.lit(1), F.size(matches))).otherwise(start["spans"])
-
-
-def _described(spans: Column, rank: int, about: list[Column]) -> Column:
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), *about))
+def _lengths(kind: str, rank: int, pattern: str) -> Column:
+    """For every match, its number, the length of the text since the match before, its own length, and whether it counts."""
+    gaps, values = F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(2 if kind == "assign" else 0))
+    found = F.transform(F.arrays_zip(F.col(kind).alias("match"), F.slice(gaps, F.lit(1), F.size(kind)).alias("gap"), values.alias("value")), lambda x, i: F.struct(
+        F.lit(rank).alias("rank"), i.alias("number"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"),
+        (F.length(x["value"]) >= (ASSIGNED if kind == "assign" else 0)).alias("counts")))
+    return F.when(F.size(kind) > 0, found).otherwise(F.slice(found, 1, 0))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row's id and ``spans`` (start, rank, end, kind, plain) in order; positions count characters.
+    """Every row's id and ``spans`` (start, rank, end, kind, plain, clear) in order; positions count characters.
 
+    ``clear`` is where the text before a span begins, behind all earlier spans.
     ``text_hash`` tells rows with the same id apart by their texts.
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.select("id", "text", *(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias(kind) for kind, _, pattern, _ in KINDS))
-    spans = []
-    for rank, (kind, role, pattern, plain) in enumerate(KINDS):
-        found = _located(F.col("text"), F.col(kind), pattern)
-        if kind == "assign":
-            values = F.regexp_extract_all("text", F.lit(pattern), F.lit(2))
-            found = F.when(F.size(kind) > 0, F.transform(F.filter(F.arrays_zip(found.alias("span"), values.alias("value")),
-                           lambda x: F.length(x["value"]) >= ASSIGNED), lambda x: x["span"])).otherwise(found)
-        about = [F.lit(kind).alias("kind"), F.lit(role).alias("role"), F.lit(plain).alias("plain")]
-        spans.append(_described(found, rank, about))
-    rows = rows.select("id", F.xxhash64("text").alias("text_hash"), F.concat(*spans).alias("parts")).checkpoint()
+    lengths = [_lengths(kind, rank, pattern) for rank, (kind, _, pattern, _) in enumerate(KINDS)]
+    rows = rows.select("id", F.xxhash64("text").alias("text_hash"), F.concat(*lengths).alias("found")).checkpoint()
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    parts = rows.where(F.exists("parts", lambda p: ~p["plain"])).select("row", F.explode("parts").alias("part")).withColumn(
-        "cell", F.floor(F.col("part.start") / SCOPE))
-    cells = parts.groupBy("row", "cell", F.col("part.role").alias("other")).agg(F.min("part.start").alias("first"), F.max("part.start").alias("last"))
-    near = parts.where("not part.plain").withColumn("cell", F.explode(F.array(*(F.col("cell") + k for k in (-1, 0, 1))))).join(cells, ["row", "cell"]).where(
-        (F.col("last") >= F.col("part.start") - SCOPE) & (F.col("first") <= F.col("part.start") + SCOPE))
-    beside = lambda role: F.max(F.col("other") == role) | (F.first("part.role") == role)
-    linked = near.groupBy("row", "part").agg((beside("identifier") & beside("secret")).alias("whole")).where("whole").groupBy("row").agg(F.collect_list("part").alias("linked"))
-    plain = F.filter("parts", lambda p: p["plain"])
-    return rows.join(linked, "row", "left").select(
-        "id", "text_hash", F.array_sort(F.concat(plain, F.coalesce("linked", F.slice(plain, 1, 0)))).alias("spans"))
+    # Running sums over the matches of a text give their places, however many there are.
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "rank").orderBy("number")).cast("int")
+    about = F.element_at(F.array(*(F.struct(F.lit(kind).alias("kind"), F.lit(role).alias("role"), F.lit(plain).alias("plain")) for kind, role, _, plain in KINDS)), F.col("rank") + 1)
+    parts = rows.select("row", F.inline("found")).withColumn("end", end).where("counts").select(
+        "row", (F.col("end") - F.col("length")).alias("start"), "rank", "end", about.alias("about")).select("row", "start", "rank", "end", "about.*").checkpoint()
+    cell = F.floor(F.col("start") / SCOPE)
+    weak = parts.where("not plain")
+    cells = parts.join(weak.select("row").distinct(), "row", "left_semi").groupBy("row", cell.alias("cell"), F.col("role").alias("other")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    near = weak.withColumn("cell", F.explode(F.array(*(cell + k for k in (-1, 0, 1))))).join(cells, ["row", "cell"]).where(
+        (F.col("last") >= F.col("start") - SCOPE) & (F.col("first") <= F.col("start") + SCOPE))
+    beside = lambda role: F.max(F.col("other") == role) | (F.first("role") == role)
+    span = ["row", "start", "rank", "end", "kind", "plain"]
+    linked = near.groupBy(*span).agg((beside("identifier") & beside("secret")).alias("whole")).where("whole").select(*span)
+    before = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    kept = parts.where("plain").select(*span).union(linked).withColumn("clear", F.coalesce(F.max("end").over(before), F.lit(0)))
+    spans = kept.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(*span[1:], "clear"))).alias("spans"))
+    return rows.join(spans, "row", "left").select("id", "text_hash", F.coalesce(
+        "spans", F.array().cast("array<struct<start: int, rank: int, end: int, kind: string, plain: boolean, clear: int>>")).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -89,11 +83,19 @@ def listed(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span, or run of overlapping ones, replaced by ``mark``."""
-    def step(done, s):
-        fresh = s["start"] + 1 >= done["at"]
-        return F.struct(F.when(fresh, F.concat(done["out"], F.substring(text, done["at"], s["start"] + 1 - done["at"]), F.lit(mark))).otherwise(done["out"]).alias("out"),
-                        F.greatest(done["at"], s["end"] + 1).alias("at"))
-
-    done = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), step)
-    return F.concat(done["out"], F.substring(text, done["at"], F.length(text)))
+    """The text with every span, or run of overlapping ones, replaced by ``mark``; ``spans`` are all that were found in it."""
+    # Finding a place in a long string takes a walk from its start, so the text is cut into blocks, once for all spans.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def replaced(row):
+        def between(start, end):
+            first = F.floor(start / BLOCK).cast("int")
+            held = F.array_join(F.slice(row["blocks"], first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+            return F.substring(held, start - first * BLOCK + 1, end - start)
+
+        pieces = F.transform(F.filter(row["spans"], lambda s: s["start"] >= s["clear"]), lambda s: F.concat(between(s["clear"], s["start"]), F.lit(mark)))
+        return F.concat(F.array_join(pieces, ""), between(row["rest"], row["length"]))
+
+    rest = F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+    bound = F.struct(blocks.alias("blocks"), spans.alias("spans"), rest.alias("rest"), F.length(text).alias("length"))
+    return F.get(F.transform(F.array(bound), replaced), 0)

@@ -1,12 +1,11 @@
 """Shards with equal row counts that keep linked documents together.
 
 Documents that share a tie (such as the hash of an equal text) are linked.
-They start with those of the same most common tie, packed into shards group by
-group, the large groups first.  Then every linked document votes for the shard
-that holds most of its neighbors and moves there, into free places or in
-exchange for others, until no move brings more linked documents together.  No
-shard may take more than its share of all rows, so a group larger than a shard
-fills several, and no more than it needs.  Documents without links then fill
+They start where a plain deal by their hashes puts them.  Then every linked
+document votes for the shard that holds most of its neighbors and moves there,
+into free places or in exchange for others, until no move brings more linked
+documents together.  No shard may take more than its share of all rows, so a
+group larger than a shard fills several.  Documents without links then fill
 what is left, and the counts of any two shards differ by one at most.
 
 Only DataFrame functions are used.  Votes are counted per tie and shard, never
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ratewise.session import shared_dir
 
-#: Fineness with which a crowded shard's room is shared out among those who want in, and small groups are packed.
+#: Fineness with which a crowded shard's room is shared out among those who want in.
 TURNS = 1024
 
 
@@ -43,32 +42,10 @@ def _placed(rows: DataFrame, unit: list[str], order: list[str]) -> DataFrame:
     return rows.join(offsets, keys).withColumn("place", number).drop("offset", "part")
 
 
-def _pack(sizes: dict[int, int], room: list[int]) -> list[dict]:
-    """Which places of each unit go to which shard: the tightest that holds all of it, or else the emptiest ones in turn."""
-    free, plan = list(room), []
-    for unit, size in sorted(sizes.items(), key=lambda x: (-x[1], x[0])):
-        start = 0
-        while start < size:
-            fitting = [s for s, f in enumerate(free) if f >= size - start]
-            shard = min(fitting, key=free.__getitem__) if fitting else max(range(len(free)), key=free.__getitem__)
-            end = min(size, start + free[shard])
-            plan.append({"unit": unit, "start": start, "end": end, "shard": shard})
-            free[shard] -= end - start
-            start = end
-    return plan
-
-
-def _deal(links: DataFrame, room: list[int]) -> DataFrame:
-    """A first shard for every linked row: rows with the same most common tie go together."""
-    rows = links.groupBy("row").agg(F.max(F.struct("size", "tie"))["tie"].alias("lead")).checkpoint()
-    # Large groups are packed singly, at most TURNS of them, and the others in TURNS bundles.
-    large = rows.groupBy("lead").count().where(F.col("count") * TURNS > sum(room)).select("lead", F.lit(True).alias("large"))
-    lot = F.xxhash64("lead")
-    rows = rows.join(F.broadcast(large), "lead", "left").select("row", "lead", F.when(F.col("large"), lot).otherwise(F.pmod(lot, F.lit(TURNS))).alias("unit")).checkpoint()
-    plan = _pack({r.unit: r["count"] for r in rows.groupBy("unit").count().collect()}, room)
-    plan = _table(links.sparkSession, plan, "unit long, start long, end long, shard int")
-    placed = _placed(rows, ["unit"], ["lead"]).join(plan, "unit")
-    return placed.where("place >= start and place < end").select("row", "shard").checkpoint()
+def _deal(links: DataFrame, shards: int) -> DataFrame:
+    """A first shard for every linked row, in turn through the rows in the order of their hashes; links play no part."""
+    rows = links.select("row").distinct().withColumn("turn", F.pmod(F.xxhash64("row"), F.lit(TURNS))).checkpoint()
+    return _placed(rows, [], ["turn"]).select("row", F.pmod("place", F.lit(shards)).cast("int").alias("shard")).checkpoint()
 
 
 def _way(left: dict[tuple[int, int], int], free: list[int], source: int, target: int) -> list[tuple[int, int]]:
@@ -121,7 +98,7 @@ def _wishes(links: DataFrame, state: DataFrame, tally: DataFrame, shut: set[int]
 
 def _propagate(links: DataFrame, room: list[int]) -> DataFrame:
     """The shard of every linked row; ``room`` is each shard's greatest number of rows."""
-    state = _deal(links, room)
+    state = _deal(links, len(room))
     tally, together = _tally(links, state)
     shut, share = set(), 1
     for k in count():
@@ -153,10 +130,11 @@ def assign_shards(docs: DataFrame, ties: Column, shards: int = 8) -> DataFrame:
     ``ties`` is an array of longs: rows with a common element are linked.
     """
     shared_dir(docs.sparkSession)
-    # Row numbers hold because they are given to checkpointed partitions.
-    rows = docs.drop("shard", "slot").withColumn("_ties", ties).checkpoint()
+    # Row numbers hold because they are given to checkpointed partitions.  The documents' own columns stay apart.
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    rows = docs.select(F.struct(*kept).alias("doc"), ties.alias("ties")).checkpoint()
     rows = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.shiftright("row", 33))
-    links = rows.select("row", F.explode(F.array_distinct("_ties")).alias("tie")).where("tie is not null")
+    links = rows.select("row", F.explode(F.array_distinct("ties")).alias("tie")).where("tie is not null")
     shared = links.groupBy("tie").agg(F.count("*").alias("size")).where("size > 1").checkpoint()
     links = links.join(shared, "tie").checkpoint()
     total = rows.count()
@@ -175,4 +153,4 @@ def assign_shards(docs: DataFrame, ties: Column, shards: int = 8) -> DataFrame:
         mine = (F.col("shard") == -1) & (F.col("slot") >= start) & (F.col("slot") < start + free)
         shard, slot = F.when(mine, F.lit(s)).otherwise(shard), F.when(mine, F.col("slot") - start + load.get(s, 0)).otherwise(slot)
         start += free
-    return placed.select(*(c for c in docs.columns if c not in ("shard", "slot")), shard.alias("shard"), slot.alias("slot"))
+    return placed.select("doc.*", shard.alias("shard"), slot.alias("slot"))

@@ -19,9 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from ratewise.llm.words import ALPHANUMERIC, by_bytes, text_buffer
 
@@ -173,13 +173,18 @@ def _train_task(batches):
     yield pa.RecordBatch.from_arrays([pa.array([model.odds.astype(np.float32).tobytes()], pa.binary()), pa.array([model.bias])], names=["odds", "bias"])
 
 
-def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
-    """Add the chance, from 0 to 1, that each text is toxic."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers, whatever the data
-    place = docs.columns.index(text_col)
+def chance(text: Column | str, model: Model) -> Column:
+    """The chance, from 0 to 1, that each text is toxic."""
+    shared = SparkSession.active().sparkContext.broadcast(model)  # BUCKETS numbers, whatever the data
+
+    @F.arrow_udf(DoubleType())
+    def scored(column: pa.Array) -> pa.Array:
+        parts = by_bytes([pa.RecordBatch.from_arrays([column], names=["text"])], 0, 1 << 20)
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(part.column(0)) for part in parts)]))
 
-    def scored(batches):
-        for batch in by_bytes(batches, place, 1 << 20):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.score(batch.column(place)))], names=[*batch.schema.names, score_col])
+    return scored(text)
 
-    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))
+
+def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """Add each text's :func:`chance` as ``score_col``, in place of a column of that name."""
+    return docs.withColumn(score_col, chance(text_col, model))

@@ -44,3 +44,16 @@ def test_stages_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, none, str(tmp_path)).select(*none.columns).where(F.col("doc_id") > 0).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a rank file")
+def test_stages_keep_extra_columns(spark, tmp_path):
+    extra = {name: name for name in ("toxicity", "spans", "id", "text_hash", "doc", "masked", "ids", "decoded", "component_id", "label", "matches")}
+    docs = spark.createDataFrame([(i, f"some words {i} password=abcdef{i}", None, "s", 9) for i in range(5)], COLUMNS).withColumns({c: F.lit(v) for c, v in extra.items()})
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "nothing of it")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        assert all(r[c] == v for r in out.collect() for c, v in extra.items())
+    assert corpus_pipeline.tokenize(spark, docs, "").where("exact").count() == 5

@@ -65,24 +65,24 @@ def test_base_scores_equal_a_direct_count(spark, ranks, monkeypatch):
     assert all(r.train_tokens == total and math.isfinite(r.score) and r.score < 0 for r in found)
 
 
-def test_scores_sum_whole_words_and_all_segmentations(spark, ranks):
+def test_scores_sum_all_segmentations(spark, ranks):
     docs = spark.createDataFrame([(1, "ab ab abab"), (2, "ba ab"), (3, "AB baab")], "doc_id long, text string")
     found = {r.id: r.score for r in lattice.score_texts(docs, F.col("doc_id") < 3, ranks).collect()}
-    seen, total, s = Counter(["ab"] * 3 + ["abab", "ba"]), 7, lattice.SMOOTHING
+    seen, total, s = Counter(["ab"] * 3 + ["abab", "ba"]), 7, lattice.SMOOTHING  # five words and two ends
     fit = [p for p in PIECES if p == p.lower()]
     weight = {p: 1 / (i + 1) for i, p in enumerate(PIECES) if p in fit}
     for _ in range(lattice.ROUNDS):
         chance = {p: w / sum(weight.values()) for p, w in weight.items()}
         weight = dict.fromkeys(fit, s)
-        for word in seen:
+        for word, times in seen.items():
             every = list(cuts(b" " + word.encode()))
             likely = [math.prod(chance[p] for p in cut) for cut in every]
             for cut, one in zip(every, likely):
                 for p in cut:
-                    weight[p] += one / sum(likely)
+                    weight[p] += times * one / sum(likely)
     chance = {p: w / sum(weight.values()) for p, w in weight.items()}
-    end, known = (2 + s) / (total + 2 * s), 5 / (5 + 3) * 5 / (total + 2 * s)
-    word = lambda w: known * seen[w] / 5 + (1 - end - known) * ways(b" " + w.encode(), chance)
+    end = (2 + s) / (total + 2 * s)
+    word = lambda w: (1 - end) * ways(b" " + w.encode(), chance)
     for number, words in {1: ["ab", "ab", "abab"], 2: ["ba", "ab"], 3: ["ab", "baab"]}.items():
         assert math.isclose(found[number], math.log10(end * math.prod(map(word, words))), rel_tol=1e-9)
 

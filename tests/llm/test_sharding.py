@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from ratewise.llm.sharding import _exchange, assign_shards
+from ratewise.llm.sharding import _deal, _exchange, assign_shards
 
 
 def check(rows, total, shards=8):
@@ -72,3 +73,28 @@ def test_exchange_keeps_within_room():
     assert _exchange({(0, 1): 5, (1, 2): 3, (2, 0): 4}, [0, 0, 0]) == {(0, 1): 3, (1, 2): 3, (2, 0): 3}
     assert _exchange({(0, 1): 5, (1, 2): 3}, [0, 0, 2]) == {(0, 1): 2, (1, 2): 2}
     assert _exchange({(0, 1): 5}, [9, 0]) == {}
+
+
+def cut(ties, shards):
+    """Pairs of rows with a common tie in different shards, by comparing all pairs."""
+    return sum(bool(ties[a] & ties[b]) and shards[a] != shards[b] for a, b in combinations(ties, 2))
+
+
+def test_propagation_gathers_what_the_first_deal_scatters(spark):
+    # Equal texts in groups of up to nine, and passages that each join two neighboring groups.
+    groups = [g for g in range(60) for _ in range(2 + g % 8)]
+    ties = {i: {g} | ({1000 + g // 2} if i % 5 == 0 else set()) for i, g in enumerate(groups)}
+    docs = spark.createDataFrame([(i, sorted(t)) for i, t in ties.items()], "id long, ties array<long>")
+    links = docs.select(F.col("id").alias("row"), F.explode("ties").alias("tie"))
+    first = {r.row: r.shard for r in _deal(links, 8).collect()}
+    last = {r.id: r.shard for r in assign_shards(docs, F.col("ties")).collect()}
+    assert max(Counter(first.values()).values()) - min(Counter(first.values()).values()) <= 1
+    assert sum(first[i] != last[i] for i in ties) > len(ties) / 2
+    assert cut(ties, last) < cut(ties, first) / 5
+
+
+def test_columns_with_names_used_inside(spark):
+    docs = spark.createDataFrame([(i, i % 3, "r", 5, "d", 9) for i in range(30)], "id long, row long, part string, ties int, doc string, slot int")
+    rows = assign_shards(docs, F.array(F.col("row")), 3).collect()
+    check(rows, 30, 3)
+    assert {(r.id, r.row, r.part, r.ties, r.doc) for r in rows} == {(i, i % 3, "r", 5, "d") for i in range(30)}
