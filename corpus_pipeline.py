@@ -27,7 +27,7 @@ from ratewise.session import job_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return docs.where(toxicity.chance("text", model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +43,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     found = secrets.find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["id", "text_hash"])
-    same = docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
-    masked = docs.join(found, same, "left").withColumn(
-        "text", F.when(F.col("spans").isNotNull(), secrets.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
-    return masked.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(*docs.columns)
+    # The documents' own columns stay apart, whatever their names.
+    rows = docs.select(F.struct("*").alias("doc")).join(
+        found, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("doc.text") == F.col("text_hash")), "left")
+    masked = rows.withColumn("masked", F.when(F.col("spans").isNotNull(), secrets.redact(F.col("doc.text"), F.col("spans"))))
+    return masked.select(F.col("doc").withField("text", F.coalesce("masked", "doc.text")).withField(
+        "n_chars", F.coalesce(F.length("masked"), "doc.n_chars").cast("long")).alias("doc")).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    decoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text", "lang", "source"), path), path)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"))
 
