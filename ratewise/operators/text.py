@@ -75,7 +75,7 @@ def tf_idf(docs: DataFrame, key: str = "review_id", body: str = "body", min_df:
 
     ``docs`` must hold one row per document.
     """
-    n_docs = docs.select(key).distinct().count()
+    n_docs = docs.select(key).count()
     tf = term_frequencies(docs, key, body)
     df = term_documents(tf)
     idf = F.log((F.lit(float(n_docs + 1))) / (F.col("_df") + 1))

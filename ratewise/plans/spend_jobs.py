@@ -136,7 +136,7 @@ def cluster_number_files(spark: SparkSession, files: dict[str, str], training: s
         parse_vectors(spark.read.text(path), "value").where("status = 'ok'").select(F.lit(name).alias("file"), "features") for name, path in files.items()))
     own = points.where(F.col("file") == training).persist(StorageLevel.MEMORY_AND_DISK)
     distinct = own.select("features").distinct().limit(2).count()
-    centers = K.model_centers(K.fit_kmeans(own, k if distinct > 1 else 1, max_iter, seed)) if distinct else [[0.0]]
+    centers = K.model_centers(K.fit_kmeans(own, k, max_iter, seed)) if distinct > 1 else [r.features for r in own.take(1)] or [[0.0]]
     cost, count = K.assign(own, centers).agg(F.sum("sq_dist"), F.count(F.lit(1))).first()
     report(spark, run_folder(spark, "cluster_number_files"), "cluster_number_files", training_points=count, cost=cost)
     own.unpersist()
