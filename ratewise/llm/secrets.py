@@ -42,7 +42,8 @@ def _lengths(kind: str, rank: int, pattern: str) -> Column:
     found = F.transform(F.arrays_zip(F.col(kind).alias("match"), F.slice(gaps, F.lit(1), F.size(kind)).alias("gap"), values.alias("value")), lambda x, i: F.struct(
         F.lit(rank).alias("rank"), i.alias("number"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"),
         (F.length(x["value"]) >= (ASSIGNED if kind == "assign" else 0)).alias("counts")))
-    return F.when(F.size(kind) > 0, found).otherwise(F.slice(found, 1, 0))
+    # Without a match, the text is not searched again for what lies between.
+    return F.when(F.size(kind) > 0, found).otherwise(F.array().cast("array<struct<rank: int, number: int, gap: int, length: int, counts: boolean>>"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
