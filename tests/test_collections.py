@@ -22,10 +22,10 @@ def test_vectors(spark):
 
 
 def test_matrix_transpose_and_rows(spark):
-    e = spark.createDataFrame([(0, 1, 0.5), (2, 2, 1.8)], "i long, j long, value double")
+    e = spark.createDataFrame([(3, 0, 2.25), (0, 4, -1.0), (3, 4, 7.0)], "i long, j long, value double")
     t = sorted(tuple(r) for r in MX.transpose(e).collect())
-    assert t == [(1, 0, 0.5), (2, 2, 1.8)]
+    assert t == [(0, 3, 2.25), (4, 0, -1.0), (4, 3, 7.0)]
     rows = {r["i"]: r["entries"] for r in MX.to_rows(MX.transpose(e)).collect()}
-    assert rows == {1: {0: 0.5}, 2: {2: 1.8}}
+    assert rows == {0: {3: 2.25}, 4: {0: -1.0, 3: 7.0}}
     s = MX.shape(e).first()
-    assert (s["n_rows"], s["n_cols"]) == (3, 3)
+    assert (s["n_rows"], s["n_cols"]) == (4, 5)
