@@ -1,8 +1,9 @@
 """Shards with equal row counts that keep linked documents together.
 
 Documents that share a tie (such as the hash of an equal text) are linked.
-They start where a plain deal by their hashes puts them.  Then every linked
-document votes for the shard that holds most of its neighbors and moves there,
+They start where a plain deal by their hashes puts them; only a group of more
+than half a shard is given its shards beforehand.  Then every linked document
+votes for the shard that holds most of its neighbors and moves there,
 into free places or in exchange for others, until no move brings more linked
 documents together.  No shard may take more than its share of all rows, so a
 group larger than a shard fills several.  Documents without links then fill
@@ -42,10 +43,30 @@ def _placed(rows: DataFrame, unit: list[str], order: list[str]) -> DataFrame:
     return rows.join(offsets, keys).withColumn("place", number).drop("offset", "part")
 
 
-def _deal(links: DataFrame, shards: int) -> DataFrame:
-    """A first shard for every linked row, in turn through the rows in the order of their hashes; links play no part."""
-    rows = links.select("row").distinct().withColumn("turn", F.pmod(F.xxhash64("row"), F.lit(TURNS))).checkpoint()
-    return _placed(rows, [], ["turn"]).select("row", F.pmod("place", F.lit(shards)).cast("int").alias("shard")).checkpoint()
+def _plan(sizes: dict[str, int], rest: int, room: list[int]) -> list[dict]:
+    """Which places of each large group go to which shard, the emptiest first, and an even share of all other rows for what is left."""
+    free, plan = list(room), []
+    for unit, size in sorted(sizes.items(), key=lambda x: (-x[1], x[0])):
+        start = 0
+        while start < size:
+            shard = max(range(len(free)), key=free.__getitem__)
+            end = min(size, start + free[shard])
+            plan.append({"unit": unit, "start": start, "end": end, "shard": shard})
+            free[shard] -= end - start
+            start = end
+    ends = [rest * sum(free[:s]) // max(sum(free), 1) for s in range(len(free) + 1)]
+    return plan + [{"unit": "rest", "start": low, "end": high, "shard": s} for s, (low, high) in enumerate(zip(ends, ends[1:]))]
+
+
+def _deal(links: DataFrame, room: list[int]) -> DataFrame:
+    """A first shard for every linked row: by its hash alone, but for groups of more than half a shard, which votes could not fit in."""
+    rows = links.groupBy("row").agg(F.max(F.struct("size", "tie"))["tie"].alias("lead")).checkpoint()
+    # At most two groups for each shard are so large.
+    sizes = {str(r.lead): r["count"] for r in rows.groupBy("lead").count().where(F.col("count") * 2 > max(room)).collect()}
+    lead = F.col("lead").cast("string")
+    rows = rows.select("row", F.when(lead.isin(*sizes), lead).otherwise("rest").alias("unit"), F.pmod(F.xxhash64("row"), F.lit(TURNS)).alias("turn")).checkpoint()
+    plan = _table(links.sparkSession, _plan(sizes, rows.count() - sum(sizes.values()), room), "unit string, start long, end long, shard int")
+    return _placed(rows, ["unit"], ["turn"]).join(plan, "unit").where("place >= start and place < end").select("row", "shard").checkpoint()
 
 
 def _way(left: dict[tuple[int, int], int], free: list[int], source: int, target: int) -> list[tuple[int, int]]:
@@ -98,7 +119,7 @@ def _wishes(links: DataFrame, state: DataFrame, tally: DataFrame, shut: set[int]
 
 def _propagate(links: DataFrame, room: list[int]) -> DataFrame:
     """The shard of every linked row; ``room`` is each shard's greatest number of rows."""
-    state = _deal(links, len(room))
+    state = _deal(links, room)
     tally, together = _tally(links, state)
     shut, share = set(), 1
     for k in count():

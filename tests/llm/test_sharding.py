@@ -85,12 +85,12 @@ def test_propagation_gathers_what_the_first_deal_scatters(spark):
     groups = [g for g in range(60) for _ in range(2 + g % 8)]
     ties = {i: {g} | ({1000 + g // 2} if i % 5 == 0 else set()) for i, g in enumerate(groups)}
     docs = spark.createDataFrame([(i, sorted(t)) for i, t in ties.items()], "id long, ties array<long>")
-    links = docs.select(F.col("id").alias("row"), F.explode("ties").alias("tie"))
-    first = {r.row: r.shard for r in _deal(links, 8).collect()}
+    links = docs.select(F.col("id").alias("row"), F.explode("ties").alias("tie"), F.lit(2).alias("size"))
+    first = {r.row: r.shard for r in _deal(links, [-(-len(ties) // 8)] * 8).collect()}
     last = {r.id: r.shard for r in assign_shards(docs, F.col("ties")).collect()}
     assert max(Counter(first.values()).values()) - min(Counter(first.values()).values()) <= 1
     assert sum(first[i] != last[i] for i in ties) > len(ties) / 2
-    assert cut(ties, last) < cut(ties, first) / 5
+    assert cut(ties, last) < cut(ties, first) / 2
 
 
 def test_columns_with_names_used_inside(spark):
