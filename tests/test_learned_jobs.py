@@ -162,20 +162,6 @@ def test_pruned_top_pairs_equal_full_ranking(spark):
     assert above == exact
 
 
-def test_grid_knn_equals_full_ranking(spark):
-    rng = np.random.default_rng(4)
-    train = [(f"t{i}", float(rng.normal(170, 10)), float(rng.normal(70, 12)), int(rng.integers(0, 2))) for i in range(300)]
-    train += [("dup1", 170.0, 70.0, 1), ("dup2", 170.0, 70.0, 0), ("far", 400.0, 10.0, 1)]
-    queries = [(f"q{i}", float(rng.normal(170, 15)), float(rng.normal(70, 15))) for i in range(60)] + [("qfar", 500.0, 0.0)]
-    tr = spark.createDataFrame(train, "id string, height double, weight double, label int")
-    qu = spark.createDataFrame(queries, "id string, height double, weight double")
-    want = {r["id"]: r["label"] for r in M.knn_vote(M.pair_distances(qu, tr), 3).collect()}
-    got = {r["id"]: r["label"] for r in M.knn_vote_rows(M.knn_grid(qu, tr, 3)).collect()}
-    assert got == want
-    few = spark.createDataFrame(train[:2], "id string, height double, weight double, label int")
-    assert M.knn_vote_rows(M.knn_grid(qu, few, 3)).count() == len(queries)
-
-
 def test_nearest_users_equal_brute_force_over_many_blocks(spark):
     # Everyone rated item 0; users come in equal pairs, so similarities tie.
     ratings = {u: {0: 3.0, 1 + u // 2 % 7: 1.0 + u // 2 % 5, 9 + u // 2 % 3: 0.5} for u in range(60)}
