@@ -71,12 +71,24 @@ class Lattice:
         hashes = np.array([int((_VALUES[np.frombuffer(p, np.uint8)] * _powers(_STEP, len(p))).sum(dtype=np.uint64)) for p in pieces], dtype=np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.longest = hashes[order], max(map(len, pieces))
+        # Most stretches of a word are no piece; their first bits mostly tell.
+        self.begun = np.zeros(1 << 20, dtype=bool)
+        self.begun[self.hashes >> np.uint64(44)] = True
         self.weigh(weights[order])
 
     def weigh(self, weights: np.ndarray) -> None:
         """Give the pieces, in the order of ``hashes``, new probabilities."""
         self.logs = np.append(np.log(weights / weights.sum()), -np.inf)
 
+    def _places(self, arcs: np.ndarray) -> np.ndarray:
+        """Where each hash stands among those of the pieces, -1 for no piece."""
+        at = np.full(arcs.shape, -1)
+        likely = self.begun[arcs >> np.uint64(44)]
+        wanted = arcs[likely]
+        near = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        at[likely] = np.where(self.hashes[near] == wanted, near, -1)
+        return at
+
     def _group(self, data: np.ndarray, starts: np.ndarray, length: int, uses: np.ndarray | None, times: np.ndarray | None) -> np.ndarray:
         letters = np.full((len(starts), length + 1), 0x20, dtype=np.uint8)
         letters[:, 1:] = _LOWER[data[starts[:, None] + np.arange(length)]]
@@ -89,8 +101,7 @@ class Lattice:
         for end in range(1, length + 2):
             low = max(0, end - self.longest)
             arcs = (sums[:, end, None] - sums[:, low:end]) * back[low:end]
-            at = np.minimum(np.searchsorted(self.hashes, arcs), len(self.hashes) - 1)
-            at = np.where(self.hashes[at] == arcs, at, -1)
+            at = self._places(arcs)
             ways = total[:, low:end] + self.logs[at]
             most = ways.max(axis=1)
             shares = np.exp(ways - most[:, None])
