@@ -45,3 +45,12 @@ def test_fewer_pairs_than_asked_for(spark, monkeypatch):
     rows = spark.createDataFrame([(1, 1, 5.0), (2, 1, 1.0), (2, 2, 5.0), (3, 3, 2.0)], "user_id long, item_id long, rating double")
     found = similarity.top_pairs_pruned(rows, 50).collect()
     assert [(r.user_a, r.user_b) for r in found] == [(1, 2)]
+
+
+def test_users_with_equal_vectors_do_not_all_meet(spark, monkeypatch):
+    verify, met = similarity.verify_pairs, []
+    monkeypatch.setattr(similarity, "verify_pairs", lambda pairs, rated: met.append(pairs.count()) or verify(pairs, rated))
+    rows = spark.createDataFrame([(u, 1, 4.0) for u in range(300)], "user_id long, item_id long, rating double")
+    found = similarity.top_pairs_pruned(rows, 5).orderBy("rank").collect()
+    assert [(r.user_a, r.user_b) for r in found] == [(0, v) for v in range(1, 6)]
+    assert sum(met) <= 15
