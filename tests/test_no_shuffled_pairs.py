@@ -15,3 +15,11 @@ def test_unrated_items_shuffle_users_and_catalog_alone(spark):
     found = ratings.unrated_catalog_items(checked, catalog)
     assert sorted(map(tuple, found.collect())) == [(1, 8), (1, 9), (2, 7), (2, 8), (2, 9)]
     assert "LeftAnti" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def _small_matrix(spark):
+    return spark.createDataFrame([(u, i, 1.0 + (u + i) % 4) for u in range(12) for i in range(u % 3, 9, 2)], "user_id long, item_id long, rating double")
+
+
+def test_similar_items_are_shuffled_by_item_alone(spark):
+    assert {s.split("hashpartitioning(")[1].split("#")[0] for s in shuffles(similarity.similar_items(_small_matrix(spark)))} <= {"user_id", "item_id"}
