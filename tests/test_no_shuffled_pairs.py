@@ -21,6 +21,10 @@ def _small_matrix(spark):
     return spark.createDataFrame([(u, i, 1.0 + (u + i) % 4) for u in range(12) for i in range(u % 3, 9, 2)], "user_id long, item_id long, rating double")
 
 
+def test_all_pairs_are_not_shuffled(spark):
+    assert shuffles(similarity.cosine_pairs(_small_matrix(spark))) == []
+
+
 def test_nearest_users_are_shuffled_by_user_alone(spark):
     assert [s.split("hashpartitioning(")[1].split("#")[0] for s in shuffles(similarity.nearest_users(_small_matrix(spark)))] == ["user_id"]
 
