@@ -31,3 +31,9 @@ def test_nearest_users_are_shuffled_by_user_alone(spark):
 
 def test_similar_items_are_shuffled_by_item_alone(spark):
     assert {s.split("hashpartitioning(")[1].split("#")[0] for s in shuffles(similarity.similar_items(_small_matrix(spark)))} <= {"user_id", "item_id"}
+
+
+def test_pairs_above_a_threshold_are_complete_and_not_shuffled(spark):
+    found = similarity.approx_similar_pairs(_small_matrix(spark), 0.6)
+    assert shuffles(found) == []
+    assert sorted(map(tuple, found.collect())) == sorted(tuple(r) for r in similarity.cosine_pairs(_small_matrix(spark)).collect() if r.similarity >= 0.6)
