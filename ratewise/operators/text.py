@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from ratewise.operators.indexing import consecutive_index
-from ratewise.session import job_dir, shared_dir
+from ratewise.session import shared_dir, stored
 
 WS = r"\s+"
 HASH_BUCKETS = 1 << 20
 #: Most terms that are broadcast in a join on terms.
 COMMON_TERMS = 1 << 12
+#: Counts in a block of documents whose topics are fitted in one task, and those in a small corpus.
+BLOCK_COUNTS, SMALL_BLOCK = 1 << 19, 1 << 14
 
 
 def terms(body: str | Column = "body") -> Column:
@@ -142,6 +143,79 @@ def term_hashing(docs: DataFrame, key: str = "review_id", body: str = "body",
     )
 
 
+def _packed_counts(counts: DataFrame, key: str, blocks: int) -> DataFrame:
+    """The counts ``(key, index, tf)`` of each block of documents as one row of packed columns, stored in a fresh folder.
+
+    ``terms`` holds the block's distinct term numbers; ``term`` and ``doc`` tell the place of each count's term and document.
+    """
+    def pack(block: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(key, "ascending"), ("index", "ascending")]).combine_chunks()
+        ids = rows.column(key)
+        new = pc.not_equal(ids[1:], ids[:-1]).to_numpy()
+        terms, term = np.unique(rows.column("index").to_numpy(), return_inverse=True)
+        packed = {"terms": terms, "term": term.astype(np.int32), "doc": np.append(0, np.cumsum(new)).astype(np.int32), "tf": rows.column("tf").to_numpy().astype(np.int32)}
+        return pa.table({"block": pa.array([block[0].as_py()], pa.int32())} | {c: pa.array([v.tobytes()], pa.binary()) for c, v in packed.items()})
+
+    dealt = counts.select(F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"), key, "index", "tf")
+    return stored(dealt.groupBy("block").applyInArrow(pack, "block int, terms binary, term binary, doc binary, tf binary"), "corpus")
+
+
+def _topic_shares(k: int, step):
+    """Split every count of a block among the topics in the proportions that ``step`` gives, and sum them up.
+
+    Returns one row for each term of the block, and one without a term that
+    holds the sums of all its documents.
+    """
+    def split(packed: pa.Table, last: pa.Table | None) -> pa.Table:
+        block = packed.column("block")[0].as_py()
+        terms, term, doc, tf = (np.frombuffer(packed.column(c)[0].as_buffer(), t) for c, t in (("terms", np.int64), ("term", np.int32), ("doc", np.int32), ("tf", np.int32)))
+        share = step(block, term, doc, last)
+        share *= tf / share.sum(axis=0)
+        of_terms, of_docs = (np.array([np.bincount(place, own) for own in share]) for place in (term, doc))
+        return pa.table({"block": np.full(len(terms) + 1, block, np.int32), "index": pa.array([*terms.tolist(), None], pa.int64()),
+                         "docs": pa.array([None] * len(terms) + [of_docs.tobytes()], pa.binary())}
+                        | {f"w{t}": pa.array([*own.tolist(), None], pa.float64()) for t, own in enumerate(of_terms)})
+    return split
+
+
+def topic_weights(counts: DataFrame, size: int, k: int, max_iter: int, seed: int, key: str) -> DataFrame:
+    """``(index, w0, w1, ...)``: each term's weight in ``k`` topics, by expectation maximization over ``(key, index, tf)``.
+
+    A count is split among the topics in proportion to ``(term's weight + 0.1) *
+    (document's weight + 50 / k) / (topic's weight + 0.1 * size)``, the usual priors;
+    the splits add up to the next weights.  They start at random, the same for
+    the same documents and ``seed``.  Blocks of documents are split in tasks of
+    their own, which get the weights of their own terms only.
+    """
+    entries = counts.count()
+    corpus = _packed_counts(counts, key, max(entries // BLOCK_COUNTS, min(16, entries // SMALL_BLOCK)) + 1)
+    names = [f"w{t}" for t in range(k)]
+    schema = "block int, index long, docs binary, " + ", ".join(f"{w} double" for w in names)
+
+    def at_random(block, term, doc, last):
+        return np.random.default_rng([seed, block]).random((k, len(term))) + 1e-9
+
+    start = _topic_shares(k, at_random)
+    weights = stored(corpus.groupBy("block").applyInArrow(lambda packed: start(packed, None), schema), "weights")
+    # The sums of a block's documents have no term and stay as they are.
+    same_term = Window.partitionBy("index", F.when(F.col("index").isNull(), F.col("block")))
+    for _ in range(max_iter):
+        topics = np.array(weights.agg(*(F.sum(w) for w in names)).first())
+
+        def by_weights(block, term, doc, last, topics=topics):
+            last = last.sort_by("index")  # the row without a term comes last
+            of_docs = np.frombuffer(last.column("docs")[-1].as_buffer(), np.float64).reshape(k, -1)
+            share = np.empty((k, len(term)))
+            for t, w in enumerate(names):
+                own = (last.column(w)[:-1].to_numpy() + 0.1) / (topics[t] + 0.1 * size)
+                share[t] = own[term] * (of_docs[t] + 50 / k)[doc]
+            return share
+
+        summed = weights.select("block", "index", "docs", *(F.sum(w).over(same_term).alias(w) for w in names))
+        weights = stored(corpus.groupBy("block").cogroup(summed.groupBy("block")).applyInArrow(_topic_shares(k, by_weights), schema), "weights")
+    return weights.where("index is not null").groupBy("index").agg(*(F.sum(w).alias(w) for w in names))
+
+
 def lda_topics(docs: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 0,
                key: str = "review_id", body: str = "body") -> tuple[DataFrame, int]:
     """Fit ``k`` topics by expectation maximization on term-count vectors.
@@ -149,27 +223,17 @@ def lda_topics(docs: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 0,
     Returns ``(term, topic, weight, probability)`` (weight unnormalized,
     probability normalized within the topic) and the vocabulary size.  Neither
     the vocabulary nor the topics pass through the driver: terms are numbered
-    by a distributed sort, and the weights are read from the saved model.
+    by a distributed sort, and each task gets the weights of its own terms.
     """
     spark = docs.sparkSession
-    folder = job_dir(spark, "topics")
-    counts = term_frequencies(docs, key, body)
-    vocabulary = consecutive_index(counts.select("term").distinct(), "term", "index")
+    counts = stored(term_frequencies(docs, key, body), "counts")
+    frequency = term_documents(counts)
+    vocabulary = consecutive_index(frequency.select("term"), "term", "index")
     size = vocabulary.count()
     if not size:
         return spark.createDataFrame([], "term string, topic int, weight double, probability double"), 0
-    numbered = join_terms(counts, vocabulary.select("term", F.col("index").cast("int").alias("index")), term_documents(counts))
-    own = F.sort_array(F.collect_list(F.struct("index", F.col("tf").cast("double").alias("tf"))))
-    vectors = numbered.groupBy(key).agg(own.alias("own")).select(F.struct(
-        F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"), F.col("own.index").alias("indices"), F.col("own.tf").alias("values")).alias("features"))
-    # Stored as the fields of a sparse vector and read back as one.
-    vectors.write.parquet(f"{folder}/corpus")
-    corpus = spark.read.schema(StructType([StructField("features", VectorUDT())])).parquet(f"{folder}/corpus")
-    LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="features").fit(corpus).save(f"{folder}/model")
-    # The saved topic graph has a negative id, -1 - index, for every term.
-    weights = spark.read.parquet(f"{folder}/model/oldModel/data/topicCounts").where("id < 0").select(
-        (-1 - F.col("id")).alias("index"), F.posexplode(vector_to_array("topicWeights")).alias("topic", "weight"))
-    totals = {r.topic: r.total for r in weights.groupBy("topic").agg(F.sum("weight").alias("total")).collect()}
-    total = F.element_at(F.create_map(*(F.lit(x) for pair in totals.items() for x in pair)), F.col("topic"))
-    probability = F.when(total > 0, F.col("weight") / total).otherwise(0.0)
-    return weights.join(vocabulary, "index").select("term", F.col("topic").cast("int").alias("topic"), "weight", probability.alias("probability")), size
+    numbered = stored(join_terms(counts, vocabulary, frequency).select(key, "index", "tf"), "numbered")
+    weights = stored(topic_weights(numbered, size, k, max_iter, seed, key), "topics")
+    totals = weights.agg(*(F.sum(f"w{t}") for t in range(k))).first()
+    topics = F.array(*(F.struct(F.lit(t).alias("topic"), F.col(f"w{t}").alias("weight"), (F.col(f"w{t}") / total if total else F.lit(0.0)).alias("probability")) for t, total in enumerate(totals)))
+    return weights.join(vocabulary, "index").select("term", F.inline(topics)), size

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import text
@@ -108,3 +109,19 @@ def test_number_files(spark, tmp_path):
     one = spend_jobs.cluster_number_files(spark, {"a": str(tmp_path / "same.txt"), "b": files["b"]}, "a").collect()
     assert {(r.cluster_id, tuple(r.center)) for r in one} == {(0, (2.0, 2.0))} and len(one) == 4
     assert spend_jobs.cluster_number_files(spark, {"a": str(tmp_path / "none.txt"), "b": files["b"]}, "a").count() == 0
+
+
+def test_topics_follow_plain_expectation_maximization_however_documents_are_dealt(spark):
+    bodies = {4: "a b b c", 1: "c d d", 9: "a a e", 7: "b"}
+    docs = spark.createDataFrame(list(bodies.items()), "review_id long, body string")
+    counts = [(d, t, bodies[d].split().count(t)) for d in sorted(bodies) for t in sorted(set(bodies[d].split()))]
+    share = np.random.default_rng([5, 0]).random((2, len(counts))).T + 1e-9
+    for step in range(4):
+        split = [n * s / s.sum() for (_, _, n), s in zip(counts, share)]
+        add = lambda place: {key: sum(s for c, s in zip(counts, split) if c[place] == key) for key in {c[place] for c in counts}}
+        of_docs, of_terms = add(0), add(1)
+        share = [(of_terms[t] + 0.1) * (of_docs[d] + 25) / (sum(split) + 0.5) for d, t, _ in counts]
+    for dealt in (docs.coalesce(1), docs.repartition(4)):
+        topics, size = text.lda_topics(dealt, k=2, max_iter=3, seed=5)
+        found = {(r.term, r.topic): r.weight for r in topics.collect()}
+        assert size == 5 and found == pytest.approx({(t, k): of_terms[t][k] for t in of_terms for k in (0, 1)})
